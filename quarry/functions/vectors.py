@@ -13,19 +13,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def element(v: Column, i: int) -> Column:
+    """Element ``i`` (zero-based), NULL when out of range.
+
+    Safe access matters under ANSI mode: common subexpressions of a filter
+    may be evaluated before the filter's own length check.
+    """
+    return F.get(v, F.lit(i))
+
+
 def dot_literal(v: Column, weights: Sequence[float]) -> Column:
-    """v . w for literal weights, unrolled."""
-    terms = [v.getItem(i) * F.lit(float(w)) for i, w in enumerate(weights)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+    """v . w for literal weights, unrolled; zero weights are skipped and unit weights add or subtract.
+
+    For finite values this equals the plain left-to-right sum of all products.
+    """
+    out = None
+    for i, w in enumerate(weights):
+        w = float(w)
+        if w == 0.0 and out is not None:
+            continue
+        x = element(v, i)
+        term = x if w == 1.0 else (-x if w == -1.0 else x * F.lit(w))
+        out = term if out is None else out + term
+    return out if out is not None else F.lit(0.0)
 
 
 def dot_unrolled(a: Column, b: Column, dim: int) -> Column:
-    out = a.getItem(0) * b.getItem(0)
+    out = element(a, 0) * element(b, 0)
     for i in range(1, dim):
-        out = out + a.getItem(i) * b.getItem(i)
+        out = out + element(a, i) * element(b, i)
     return out
 
 

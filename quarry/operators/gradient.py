@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import all_finite
+from quarry.functions.vectors import all_finite, element
 from quarry.operators.least_squares import gram
 
 
@@ -33,7 +33,7 @@ def usable(df: DataFrame, features: str, label: str, dim: int) -> DataFrame:
 
 
 def extended_columns(features: str, dim: int) -> list[Column]:
-    return [F.col(features)[i] for i in range(dim)] + [F.lit(1.0)]
+    return [element(F.col(features), i) for i in range(dim)] + [F.lit(1.0)]
 
 
 def statistics(df: DataFrame, features: str, label: str, dim: int):

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.vectors import element
 from quarry.models.linear_gd import GradientDescentRegression, GradientDescentRegressionModel
 from quarry.operators import gradient as G
 from quarry.operators.least_squares import solve_normal_equations
@@ -64,7 +65,7 @@ def samples_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element-wise mean of valid three-value feature vectors; Spark merges the per-task partial means."""
     f = F.col("features")
     rows = samples(spark, data_dir).where(G.valid_features(f, DIM))
-    return rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(f[i]).alias(f"mean_{i + 1}") for i in range(DIM)])
+    return rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(element(f, i)).alias(f"mean_{i + 1}") for i in range(DIM)])
 
 
 def samples_gd_model_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
