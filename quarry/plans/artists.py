@@ -236,3 +236,12 @@ q4 AS (SELECT 'country_mix' AS question, row_number() OVER (ORDER BY country_cnt
               country_lastfm AS value, country_cnt AS cnt FROM mix)
 SELECT question, CAST(position AS INTEGER) AS position, value, cnt FROM (
     SELECT * FROM q1 UNION ALL SELECT * FROM q2 UNION ALL SELECT * FROM q3 UNION ALL SELECT * FROM q4)"""
+
+
+def load_artists_text(spark: SparkSession, text_path: str, table_dir: str) -> DataFrame:
+    """Load comma-delimited artist lines under the declared schema and replace the table at ``table_dir``."""
+    from quarry.sources.text import read_delimited_table
+
+    rows = read_delimited_table(spark, text_path, ARTISTS_SCHEMA)
+    rows.write.mode("overwrite").parquet(table_dir)
+    return spark.read.schema(ARTISTS_SCHEMA).parquet(table_dir)

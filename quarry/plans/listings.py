@@ -178,3 +178,16 @@ SELECT * EXCLUDE (rn) FROM (
     SELECT l.*, count(*) OVER (PARTITION BY id) AS scrape_count,
            row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC) AS rn
     FROM listings l) WHERE rn = 1"""
+
+
+def csv_price_mean(spark: SparkSession, csv_path: str, field: int = 9) -> DataFrame:
+    """Mean price from positional CSV files: field ``field`` of every quote-aware record, header lines included.
+
+    Header lines do not parse, so they drop out like any other bad price.
+    Partial counts and means are taken per input file, then merged.
+    """
+    from quarry.sources.text import read_positional_csv
+
+    raw = read_positional_csv(spark, csv_path)
+    rows = raw.select(F.input_file_name().alias("_file"), lenient_double(F.col(f"_c{field}")).alias("value"))
+    return M.merged_mean(M.partials(rows, "value", "_file"))

@@ -179,3 +179,61 @@ vocab AS (SELECT term, num_docs_with_term FROM dfreq ORDER BY num_docs_with_term
 idf AS (SELECT term, ln((SELECT count(*) FROM reviews) / num_docs_with_term) AS idf FROM vocab)
 SELECT tf.doc_id, tf.term, tf.tf * idf.idf AS tf_idf FROM tf JOIN idf USING (term)
 """
+
+
+def tfidf_vectors(result: T.Tfidf) -> DataFrame:
+    """``(doc_id, vector)``: each document with a vocabulary term as a dense ``array<double>`` in rank order.
+
+    A document gathers at most one entry per vocabulary term, so each group is
+    bounded by the vocabulary size.
+    """
+    ranked = result.long.join(F.broadcast(result.vocab.select("term", "rank")), "term")
+    entries = ranked.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("rank", "tf_idf"))).alias("_m"))
+    size = F.lit(VOCAB_SIZE)
+    return entries.select(
+        "doc_id",
+        F.transform(F.sequence(F.lit(1), size), lambda r: F.coalesce(F.element_at(F.col("_m"), r), F.lit(0.0))).alias("vector"),
+    )
+
+
+def review_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Near-duplicate reviews: pairs whose TF-IDF vectors are within ``threshold`` cosine distance, by banded hashing."""
+    from quarry.operators.banded import banded_self_join
+
+    vecs = tfidf_vectors(T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE))
+    return banded_self_join(vecs, "doc_id", "vector", threshold).select("doc_id_a", "doc_id_b", "distance")
+
+
+def review_rating_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-intercept least-squares weights of the star rating on the 100 TF-IDF weights.
+
+    ``X^T X`` is aggregated from the sparse long form: each document pairs
+    only its own vocabulary entries, at most 100 x 100 per document.
+    """
+    import numpy as np
+
+    from quarry.operators.least_squares import solve_normal_equations, sparse_gram
+
+    result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE, carry=["rating"])
+    vocab = result.vocab.select("rank", "term").collect()
+    d = len(vocab)
+    ranked = result.long.join(F.broadcast(result.vocab.select("term", "rank")), "term").select(
+        "doc_id", (F.col("rank") - 1).alias("idx"), "tf_idf", F.col("rating").cast("double").alias("rating")
+    )
+    xtx_rows, xty_rows = sparse_gram(ranked, "doc_id", "idx", "tf_idf", "rating")
+    xtx = np.zeros((d, d))
+    for r in xtx_rows.collect():
+        xtx[r["_i"], r["_j"]] = xtx[r["_j"], r["_i"]] = r["v"]
+    xty = np.zeros(d)
+    for r in xty_rows.collect():
+        xty[r["_i"]] = r["v"]
+    w = solve_normal_equations(xtx, xty)
+    terms = {r["rank"] - 1: r["term"] for r in vocab}
+    return spark.createDataFrame([(terms[i], float(w[i])) for i in range(d)], "term string, weight double")
+
+
+def review_csv_read(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Reviews read back from quoted CSV by header names, every column as text."""
+    from quarry.sources.text import read_header_csv
+
+    return read_header_csv(spark, csv_path).select("review_id", "review")

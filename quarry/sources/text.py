@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from quarry.functions.parsing import strict_boolean, strict_int
 
@@ -31,10 +33,12 @@ def read_positional_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_header_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+def read_header_csv(spark: SparkSession, path: str, null_value: str = "\u0000") -> DataFrame:
     """Quote-aware CSV with column names from the header line and every column as text (no inference).
 
-    An unquoted empty field is NULL and a quoted empty field ``""`` is ``''``.
+    An unquoted empty field is NULL and a quoted empty field ``""`` is ``''``:
+    the reader maps unquoted empties to ``null_value`` (a NUL by default, which
+    text does not use) and that value to NULL, so quoted empties stay ``''``.
     """
     reader = (
         spark.read.option("header", "true")
@@ -46,9 +50,7 @@ def read_header_csv(spark: SparkSession, path: str, null_value: str | None = Non
         .option("ignoreTrailingWhiteSpace", "false")
         .option("recursiveFileLookup", "true")
     )
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+    return reader.option("nullValue", null_value).csv(path)
 
 
 def write_quoted_csv(df: DataFrame, path: str, header: bool = True) -> None:
@@ -67,37 +69,48 @@ def write_quoted_csv(df: DataFrame, path: str, header: bool = True) -> None:
     )
 
 
-def read_delimited_table(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """A delimited text table under a declared schema: one header line per file skipped, no quoting.
+def read_lines_skipping_headers(spark: SparkSession, path: str, header_lines: bool = True) -> DataFrame:
+    """Whole text lines as ``value``, with the first line of every file dropped when ``header_lines``.
 
-    Every line is split on every separator. Field k fills column k; missing
-    fields are NULL, extra fields are dropped; text is kept as is (an empty
-    field is ``''``). Integer columns take only valid 32-bit decimal integers,
-    booleans only ``true``/``false`` in any case; anything else is NULL.
+    The CSV reader is used with NUL as its separator and quoting off, so each
+    line is one field; it skips one header line per file, as a table declared
+    with a header does. A NUL character ends a line's field.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("sep", sep)
+    return (
+        spark.read.option("header", str(header_lines).lower())
+        .option("sep", "\u0000")
         .option("quote", "")
         .option("escape", "\u0000")
         .option("nullValue", "\u0000")
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .schema(StructType([StructField(f.name, StringType()) for f in schema.fields]))
+        .option("enforceSchema", "true")
+        .schema("value string")
         .csv(path)
+        .select(F.coalesce(F.col("value"), F.lit("")).alias("value"))
     )
+
+
+def read_delimited_table(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """A delimited text table under a declared schema: one header line per file skipped, no quoting.
+
+    Every line is split on every separator. Field k fills column k; missing
+    fields are NULL, extra fields are dropped; text is kept as is (an empty
+    field is ``''``). Integer columns take only valid 32-bit decimal integers,
+    booleans only ``true``/``false`` in any case; anything else is NULL.
+    """
+    fields = F.split(F.col("value"), re.escape(sep), -1)
+    lines = read_lines_skipping_headers(spark, path).select(fields.alias("_f"))
     cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
+    for k, f in enumerate(schema.fields):
+        c = F.get(F.col("_f"), F.lit(k))
         t = f.dataType.simpleString()
         if t == "int":
             cols.append(strict_int(c).alias(f.name))
         elif t == "boolean":
             cols.append(strict_boolean(c).alias(f.name))
         elif t == "string":
-            cols.append(c)
+            cols.append(c.alias(f.name))
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return lines.select(*cols)
