@@ -46,10 +46,11 @@ def descend(xtx: np.ndarray, xty: np.ndarray, m: int, steps: int, step_size: flo
     if m == 0:
         raise ValueError("gradient descent needs at least one usable row")
     w = np.zeros(len(xty)) if start is None else np.asarray(start, dtype=float)
-    for _ in range(steps):
-        w = w - step_size * (xtx @ w - xty) / m
-        if not np.all(np.isfinite(w)):
-            raise DivergenceError("gradient descent diverged: weights are no longer finite")
+    with np.errstate(over="ignore", invalid="ignore"):
+        for _ in range(steps):
+            w = w - step_size * (xtx @ w - xty) / m
+            if not np.all(np.isfinite(w)):
+                raise DivergenceError("gradient descent diverged: weights are no longer finite")
     return w
 
 
