@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from quarry.functions.vectors import dot_unrolled
-from quarry.operators.similarity import unit_vectors
+from quarry.operators.similarity import flat_dot, flatten, unit_vectors
+from quarry.session import materialize
 
 
 def band_shape(n: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -65,7 +65,7 @@ def banded_self_join(df: DataFrame, id_col: str, features: str, threshold: float
     Never a false pair (distances are exact and filtered); expected recall at
     the threshold is at least ``recall``.
     """
-    units = unit_vectors(df, id_col, features).where(F.col("unit").isNotNull()).select(id_col, "unit")
+    units = materialize(unit_vectors(df, id_col, features).where(F.col("unit").isNotNull()).select(id_col, "unit"))
     n = units.count()
     a_id, b_id = f"{id_col}_a", f"{id_col}_b"
     if n == 0:
@@ -76,8 +76,8 @@ def banded_self_join(df: DataFrame, id_col: str, features: str, threshold: float
     left = keys.select(F.col(id_col).alias(a_id), "band", "key")
     right = keys.select(F.col(id_col).alias(b_id), "band", "key")
     candidates = left.join(right, ["band", "key"]).where(F.col(a_id) < F.col(b_id)).select(a_id, b_id).distinct()
-    va = units.select(F.col(id_col).alias(a_id), F.col("unit").alias("_ua"))
-    vb = units.select(F.col(id_col).alias(b_id), F.col("unit").alias("_ub"))
-    dist = F.lit(1.0) - dot_unrolled(F.col("_ua"), F.col("_ub"), dim)
+    va = flatten(units.select(F.col(id_col).alias(a_id), "unit"), "unit", "_a", dim)
+    vb = flatten(units.select(F.col(id_col).alias(b_id), "unit"), "unit", "_b", dim)
+    dist = F.lit(1.0) - flat_dot("_a", "_b", dim)
     pairs = candidates.join(va, a_id).join(vb, b_id).select(a_id, b_id, dist.alias("distance"))
     return pairs.where(F.col("distance") < threshold)

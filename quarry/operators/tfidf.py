@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import classic_tokens
 from quarry.operators.ordering import top_k
+from quarry.session import materialize
 
 TokenFn = Callable[[Column], Column]
 
@@ -28,12 +29,13 @@ def tokenize(
 ) -> DataFrame:
     """One row per token occurrence: ``doc_id, *carry, position, term, num_terms_in_doc``."""
     arr = docs.select("doc_id", *carry, tokens(F.col(text_col)).alias("_tokens"))
+    # The outer form keeps Spark from adding a non-empty filter that would run the tokeniser a second time.
     return arr.select(
         "doc_id",
         *carry,
-        F.posexplode("_tokens").alias("position", "term"),
+        F.posexplode_outer("_tokens").alias("position", "term"),
         F.size("_tokens").alias("num_terms_in_doc"),
-    )
+    ).where(F.col("term").isNotNull())
 
 
 def term_frequency(
@@ -48,7 +50,10 @@ def term_frequency(
     aggregation already collapses a document's repeats before the shuffle.
     """
     arr = docs.select("doc_id", *carry, tokens(F.col(text_col)).alias("_tokens"))
-    exploded = arr.select("doc_id", *carry, F.size("_tokens").alias("num_terms_in_doc"), F.explode("_tokens").alias("term"))
+    # The outer form keeps Spark from adding a non-empty filter that would run the tokeniser a second time.
+    exploded = arr.select(
+        "doc_id", *carry, F.size("_tokens").alias("num_terms_in_doc"), F.explode_outer("_tokens").alias("term")
+    ).where(F.col("term").isNotNull())
     return (
         exploded.groupBy("doc_id", *carry, "term", "num_terms_in_doc")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -64,8 +69,13 @@ def term_frequency(
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
-    """``(term, num_docs_with_term)``: term-frequency rows are one per (document, term), so a plain count is exact."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("num_docs_with_term"))
+    """``(term, num_docs_with_term)``: term-frequency rows are one per (document, term), so a plain count is exact.
+
+    Counting the non-NULL ``count`` column (never NULL) keeps the term-frequency
+    aggregation identical to the one the weights use, so Spark computes it once
+    and reuses its shuffle output for both.
+    """
+    return tf.groupBy("term").agg(F.count("count").alias("num_docs_with_term"))
 
 
 def corpus_size(docs: DataFrame) -> Column:
@@ -113,11 +123,23 @@ def tfidf(
     tokens: TokenFn = classic_tokens,
     vocab_size: int = 100,
     carry: Sequence[str] = (),
+    passes: int = 1,
 ) -> Tfidf:
+    """All stages as lazy frames.
+
+    With ``passes > 1`` (callers that run several actions) the term
+    frequencies and the vocabulary are written once and read back, so the
+    text is tokenised once; with one pass the plan stays lazy and Spark reuses
+    the term-frequency shuffle within the query.
+    """
     tf = term_frequency(docs, text_col, tokens, carry)
+    if passes > 1:
+        tf = materialize(tf)
     df = document_frequency(tf)
     n = corpus_size(docs)
     vocab = vocabulary(df, vocab_size)
+    if passes > 1:
+        vocab = materialize(vocab)
     idf = inverse_document_frequency(vocab, n)
     return Tfidf(tf=tf, doc_freq=df, n_docs=n, vocab=vocab, idf=idf, long=weights(tf, idf, carry))
 

@@ -62,13 +62,13 @@ def review_tfidf_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled document-term matrix, columns ``t001``..``t100`` in vocabulary rank order."""
-    result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE)
+    result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE, passes=2)
     return T.document_term_matrix(result.long, result.vocab)
 
 
 def review_tfidf_transposed(spark: SparkSession, data_dir: str, num_docs: int = 20) -> DataFrame:
     """Term-by-document view of the first ``num_docs`` documents (by doc_id) that hold a vocabulary term."""
-    result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE)
+    result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE, passes=2)
     ids = [r["doc_id"] for r in result.long.select("doc_id").distinct().orderBy("doc_id").limit(num_docs).collect()]
     return T.transposed_matrix(result.long, result.vocab, ids)
 
@@ -80,10 +80,9 @@ def review_tfidf_job(spark: SparkSession, data_dir: str, output_dir: str | None
     with the rank-to-term map in ``output_dir/vocabulary``.
     """
     out = output_dir or work_dir(spark, "review_tfidf_job")
-    result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE)
+    result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE, passes=3)
     result.vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
-    vocab = spark.read.parquet(f"{out}/vocabulary")
-    matrix = T.document_term_matrix(result.long, vocab)
+    matrix = T.document_term_matrix(result.long, result.vocab)
     matrix.write.mode("overwrite").parquet(f"{out}/matrix")
     if show:
         spark.read.parquet(f"{out}/matrix").orderBy("doc_id").show(20, truncate=False)
@@ -200,7 +199,7 @@ def review_similar_pairs(spark: SparkSession, data_dir: str, threshold: float =
     """Near-duplicate reviews: pairs whose TF-IDF vectors are within ``threshold`` cosine distance, by banded hashing."""
     from quarry.operators.banded import banded_self_join
 
-    vecs = tfidf_vectors(T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE))
+    vecs = tfidf_vectors(T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE, passes=2))
     return banded_self_join(vecs, "doc_id", "vector", threshold).select("doc_id_a", "doc_id_b", "distance")
 
 
@@ -214,7 +213,7 @@ def review_rating_least_squares(spark: SparkSession, data_dir: str) -> DataFrame
 
     from quarry.operators.least_squares import solve_normal_equations, sparse_gram
 
-    result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE, carry=["rating"])
+    result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE, carry=["rating"], passes=3)
     vocab = result.vocab.select("rank", "term").collect()
     d = len(vocab)
     ranked = result.long.join(F.broadcast(result.vocab.select("term", "rank")), "term").select(
