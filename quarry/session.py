@@ -46,12 +46,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it from there.
 
     Used where an operator makes several passes over an expensive input: the
     passes read the written rows instead of recomputing them, the lineage is
-    cut, and a lost executor costs a re-read, not a recomputation.
+    cut, and a lost executor costs a re-read, not a recomputation. One write
+    job computes the input once (an unpersisted ``checkpoint()`` would compute
+    it twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
