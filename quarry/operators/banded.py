@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from quarry.operators.similarity import flat_dot, flatten, unit_vectors
+from quarry.operators.similarity import collapse_copies, expand_pairs, flat_dot, flatten, unit_vectors
 from quarry.session import materialize
 
 
@@ -63,21 +63,27 @@ def banded_self_join(df: DataFrame, id_col: str, features: str, threshold: float
     """Pairs ``({id}_a < {id}_b, distance)`` of non-zero vectors below ``threshold`` found by banded hashing.
 
     Never a false pair (distances are exact and filtered); expected recall at
-    the threshold is at least ``recall``.
+    the threshold is at least ``recall``. Groups of exact copies are hashed
+    once through a representative, so a large group of copies does not fill
+    every band's bucket; its pairs are produced by expansion.
     """
     units = materialize(unit_vectors(df, id_col, features).where(F.col("unit").isNotNull()).select(id_col, "unit"))
-    n = units.count()
     a_id, b_id = f"{id_col}_a", f"{id_col}_b"
+    reps, members = collapse_copies(units, id_col)
+    reps = materialize(reps)
+    n = reps.count()
     if n == 0:
         return units.select(F.col(id_col).alias(a_id), F.col(id_col).alias(b_id), F.lit(0.0).alias("distance")).limit(0)
-    dim = len(units.first()["unit"])
+    dim = len(reps.first()["unit"])
     bands, rows = band_shape(n, threshold, recall)
-    keys = band_keys(units, id_col, dim, bands, rows, seed)
-    left = keys.select(F.col(id_col).alias(a_id), "band", "key")
-    right = keys.select(F.col(id_col).alias(b_id), "band", "key")
-    candidates = left.join(right, ["band", "key"]).where(F.col(a_id) < F.col(b_id)).select(a_id, b_id).distinct()
-    va = flatten(units.select(F.col(id_col).alias(a_id), "unit"), "unit", "_a", dim)
-    vb = flatten(units.select(F.col(id_col).alias(b_id), "unit"), "unit", "_b", dim)
+    rep_units = reps.select(F.col("rep").alias("_rep"), "unit")
+    keys = band_keys(rep_units, "_rep", dim, bands, rows, seed)
+    left = keys.select(F.col("_rep").alias("_ra"), "band", "key")
+    right = keys.select(F.col("_rep").alias("_rb"), "band", "key")
+    candidates = left.join(right, ["band", "key"]).where(F.col("_ra") < F.col("_rb")).select("_ra", "_rb").distinct()
+    va = flatten(rep_units.select(F.col("_rep").alias("_ra"), "unit"), "unit", "_a", dim)
+    vb = flatten(rep_units.select(F.col("_rep").alias("_rb"), "unit"), "unit", "_b", dim)
     dist = F.lit(1.0) - flat_dot("_a", "_b", dim)
-    pairs = candidates.join(va, a_id).join(vb, b_id).select(a_id, b_id, dist.alias("distance"))
-    return pairs.where(F.col("distance") < threshold)
+    rep_pairs = candidates.join(va, "_ra").join(vb, "_rb").select("_ra", "_rb", dist.alias("distance"))
+    rep_pairs = rep_pairs.where(F.col("distance") < threshold)
+    return expand_pairs(rep_pairs, reps, members, units, id_col, (), threshold).select(a_id, b_id, "distance")

@@ -154,3 +154,22 @@ def test_seeded_job_equals_candidate_rule(spark, odd, tmp_path):
     want = VP.candidate_self_join(VP.valid_items(spark, odd), planes, 0.05)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert spark.read.parquet(str(tmp_path / "job" / "model" / "data")).count() == 16
+
+
+def test_large_group_of_copies(spark):
+    from quarry.operators.banded import banded_self_join
+
+    rows, _ = random_vectors(spark, n=400)
+    # Made-up hot group: 250 exact copies of one vector under new ids.
+    rows = rows + [(10_000 + i, rows[5][1]) for i in range(250)]
+    df = spark.createDataFrame(rows, "vec_id long, features array<double>")
+    want = brute_pairs(rows, 0.02)
+    exact = {(r["vec_id_a"], r["vec_id_b"]) for r in self_join(df, "vec_id", "features", 0.02).collect()}
+    assert exact == set(want)
+    banded = [(r["vec_id_a"], r["vec_id_b"]) for r in banded_self_join(df, "vec_id", "features", 0.02).collect()]
+    assert len(banded) == len(set(banded)) and set(banded) <= set(want)
+    assert len(set(banded)) >= 0.95 * len(want)
+    queries = spark.createDataFrame([(1, rows[5][1]), (2, rows[7][1])], "query_id long, features array<double>")
+    got = CellIndex(df, "vec_id", "features", max_copies=10).nearest(queries, "query_id", "features", 10).collect()
+    full = CellIndex(df, "vec_id", "features").nearest(queries, "query_id", "features", 10).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, full))
