@@ -37,11 +37,14 @@ from quarry.operators import gradient as G
 
 class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasStepSize):
     numFeatures = Param(Params._dummy(), "numFeatures", "length of the feature arrays", typeConverter=TypeConverters.toInt)
+    predictionAsVector = Param(Params._dummy(), "predictionAsVector",
+                               "emit the prediction as a one-element array instead of a double",
+                               typeConverter=TypeConverters.toBoolean)
 
     def __init__(self) -> None:
         super().__init__()
         self._setDefault(maxIter=1000, stepSize=0.1, numFeatures=3, featuresCol="features", labelCol="label",
-                         predictionCol="prediction")
+                         predictionCol="prediction", predictionAsVector=False)
 
     def getNumFeatures(self) -> int:
         return self.getOrDefault(self.numFeatures)
@@ -55,7 +58,7 @@ class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasSt
 class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=1000,
-                 stepSize=0.1, numFeatures=3):
+                 stepSize=0.1, numFeatures=3, predictionAsVector=False):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -92,6 +95,9 @@ class GradientDescentRegressionModel(Model, _GDParams, MLReadable, MLWritable):
     def setPredictionCol(self, value: str):
         return self._set(predictionCol=value)
 
+    def setPredictionAsVector(self, value: bool):
+        return self._set(predictionAsVector=value)
+
     def prediction(self, features: Column) -> Column:
         """``w . x + bias`` where the features are valid, else NULL."""
         dim = len(self.weights)
@@ -99,7 +105,10 @@ class GradientDescentRegressionModel(Model, _GDParams, MLReadable, MLWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self._check_features(dataset)
-        return dataset.withColumn(self.getPredictionCol(), self.prediction(F.col(self.getFeaturesCol())))
+        pred = self.prediction(F.col(self.getFeaturesCol()))
+        if self.getOrDefault(self.predictionAsVector):
+            pred = F.when(pred.isNotNull(), F.array(pred))
+        return dataset.withColumn(self.getPredictionCol(), pred)
 
     def sql_body(self, arg: str = "features") -> str:
         """The scoring expression as SQL text over an ``array<double>`` argument."""

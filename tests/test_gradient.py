@@ -83,3 +83,10 @@ def test_linear_fit_matches_least_squares(spark, odd):
 def test_model_reload_query(spark, odd):
     rows = S.samples_gd_model_reload(spark, odd).collect()
     assert all(r["prediction_before"] == r["prediction_after"] for r in rows)
+
+
+def test_prediction_as_vector_option(spark):
+    df = planted(spark, n=50)
+    model = GradientDescentRegression(maxIter=5, stepSize=1.0).fit(df).setPredictionAsVector(True)
+    rows = {r["sample_id"]: r["prediction"] for r in model.transform(df).collect()}
+    assert len(rows[0]) == 1 and rows[50] is None

@@ -173,3 +173,15 @@ def test_large_group_of_copies(spark):
     got = CellIndex(df, "vec_id", "features", max_copies=10).nearest(queries, "query_id", "features", 10).collect()
     full = CellIndex(df, "vec_id", "features").nearest(queries, "query_id", "features", 10).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, full))
+
+
+def test_model_join_and_neighbours(spark):
+    model = RandomHyperplanesLSHModel(PLANES)
+    df = abc(spark)
+    assert model.approx_similarity_join(df, df, 1.0).count() == 9
+    assert model.approx_similarity_join(df, df, 0.2).count() == 7
+    other = spark.createDataFrame([(7, [1.0, 2.0, 3.0, 4.1])], "vec_id long, features array<double>")
+    got = model.approx_similarity_join(other, df, 0.1).collect()
+    assert sorted(r["datasetB"]["vec_id"] for r in got) == [1, 2]
+    near = model.approx_nearest_neighbors(df, [1.0, 2.0, 3.0, 4.0], 2).collect()
+    assert [r["vec_id"] for r in near] == [1, 2]
