@@ -126,6 +126,11 @@ def cross_validate(df: DataFrame, features: Sequence[str], label: str, order_col
     training sums are the total minus its own. One scoring pass, joined with
     the ``k`` weight vectors (a bounded, broadcast table), gives each MAE.
     """
+    return cross_validate_and_fit(df, features, label, order_col, k)[0]
+
+
+def cross_validate_and_fit(df: DataFrame, features: Sequence[str], label: str, order_col: str, k: int):
+    """The fold report and the weights fitted on every row, from the same per-fold sums."""
     spark = df.sparkSession
     folded, n, _ = contiguous_folds(df, order_col, k)
     cols = [F.col(c) for c in features]
@@ -144,9 +149,10 @@ def cross_validate(df: DataFrame, features: Sequence[str], label: str, order_col
     for j in range(1, d):
         pred = pred + cols[j] * F.col("w")[j]
     scored = folded.where(F.col("fold") < k).join(F.broadcast(weights), "fold")
-    return scored.groupBy("fold", "n_train").agg(
+    report = scored.groupBy("fold", "n_train").agg(
         F.count(F.lit(1)).alias("n_valid"), F.avg(F.abs(F.col(label) - pred)).alias("mae")
     ).select("fold", "n_train", "n_valid", "mae")
+    return report, solve_normal_equations(total_xtx, total_xty)
 
 
 def sparse_gram(rows: DataFrame, id_col: str, index_col: str, value_col: str, label_col: str):

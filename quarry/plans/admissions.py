@@ -79,13 +79,16 @@ def admission_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def admission_train_predict_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """Validate by ``k`` contiguous folds, refit on every row, score applicants and write the predictions.
 
+    The refit reuses the per-fold cross products (their sum is the full system),
+    so the training rows are read for the folds and the scoring pass only.
+
     Writes the fold report (Parquet, ``cv``) and a headerless one-column CSV
     (``predictions``) whose part files, read in name order, follow applicant_id.
     """
     out = output_dir or work_dir(spark, "admission_train_predict_job")
     df = training(spark, data_dir)
-    LS.cross_validate(df, FEATURES, LABEL, "applicant_id", k).write.mode("overwrite").parquet(f"{out}/cv")
-    w = LS.fit(df, FEATURES, LABEL)
+    report, w = LS.cross_validate_and_fit(df, FEATURES, LABEL, "applicant_id", k)
+    report.write.mode("overwrite").parquet(f"{out}/cv")
     scored = read_table(spark, data_dir, "applicants").select("applicant_id", LS.score(FEATURES, w).alias("prediction"))
     scored.orderBy("applicant_id").select("prediction").write.mode("overwrite").option("header", "false").csv(
         f"{out}/predictions"
