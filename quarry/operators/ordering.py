@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -27,14 +29,16 @@ def with_global_position(
     is the number of rows in earlier partitions (a table of one offset per
     partition, broadcast) plus its index inside its partition. No step holds
     more than one partition of rows, unlike an unpartitioned window.
+
+    The sorted rows are written once with their (partition, index) id, so the
+    partition sizes and the positions come from the same range split even if
+    Spark would otherwise plan two separate samplings of the range bounds.
     """
     n = _partitions(df, num_partitions)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-    )
+    ranged = materialize(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()),
+        "positions",
+    ).withColumn("_part", F.shiftright(F.col("_mid"), 33))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
