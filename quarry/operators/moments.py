@@ -5,7 +5,8 @@ NULL below two values. Exact merging carries the sum of squared deviations
 ``m2 = variance * (n - 1)`` and adds ``n_i (mean_i - M)^2`` for the shift to the
 grand mean ``M``, so the result does not depend on how rows were split. The
 classic streaming-reducer formula, which treats each part's sample variance as
-if it were a population variance, is kept as ``reference_merged_variance``.
+if it were a population variance, is kept as ``split_dependent_variance`` for
+reconciling with results produced that way.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def merged_moments(parts: DataFrame) -> DataFrame:
     )
 
 
-def reference_merged_variance(parts: DataFrame) -> DataFrame:
+def split_dependent_variance(parts: DataFrame) -> DataFrame:
     """One row ``(variance)``: sum of n_i (s_i + (m_i - M)^2) / N over parts with values.
 
     It equals the population variance plus sum(s_i) / N, so it depends on the

@@ -49,7 +49,8 @@ def listing_price_variance_job(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def listing_price_reference_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.reference_merged_variance(_partials(spark, data_dir))
+    """The merged variance of the classic reducer formula over per-file partials; it depends on the file split."""
+    return M.split_dependent_variance(_partials(spark, data_dir))
 
 
 def listing_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def listing_price_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     exact = listing_price_summary(spark, data_dir)
     parts = _partials(spark, data_dir)
     mm = M.merged_mean(parts).select("mean").scalar()
-    mv = M.reference_merged_variance(parts).select("variance").scalar()
+    mv = M.split_dependent_variance(parts).select("variance").scalar()
     return exact.select(
         F.col("n").alias("exact_n"),
         F.col("mean").alias("exact_mean"),

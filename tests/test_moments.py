@@ -22,7 +22,7 @@ def test_fixture_statistics(spark):
     assert exact["n"] == 7
     assert math.isclose(exact["mean"], 4.857142857142857, rel_tol=1e-12)
     assert math.isclose(exact["variance"], 10.80952380952381, rel_tol=1e-12)
-    ref = M.reference_merged_variance(parts).first()["variance"]
+    ref = M.split_dependent_variance(parts).first()["variance"]
     assert math.isclose(ref, 10.360544217687075, rel_tol=1e-12)
     one = M.summarize(df, "value").first()
     assert math.isclose(one["variance"], exact["variance"], rel_tol=1e-12)
