@@ -102,21 +102,27 @@ def review_top_terms_by_hotel(spark: SparkSession, data_dir: str, k: int = 10) -
     return ranked.select("hotel_id", F.col("rank").cast("int"), "term", "score")
 
 
-def review_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews whose text repeats byte for byte under another id, with the group's smallest id and size.
+def duplicate_texts(df: DataFrame, id_col: str = "review_id", text_col: str = "review") -> DataFrame:
+    """Rows whose text repeats byte for byte under another id: ``id, first_<id>, group_size``.
 
-    Texts are keyed by their SHA-256 digest so the shuffles move 64 characters
-    per row, not the text. A hot text is pre-aggregated map side, and the join
-    back is split by adaptive skew handling.
+    NULL and empty texts never match. Texts are keyed by their SHA-256 digest
+    so the shuffles move 64 characters per row, not the text. A hot text is
+    pre-aggregated map side, and the join back is split by adaptive skew
+    handling.
     """
-    reviews = read_table(spark, data_dir, "reviews").where(F.col("review").isNotNull() & (F.col("review") != ""))
-    keyed = reviews.select("review_id", F.sha2(F.col("review"), 256).alias("_key"))
+    kept = df.where(F.col(text_col).isNotNull() & (F.col(text_col) != ""))
+    keyed = kept.select(id_col, F.sha2(F.col(text_col), 256).alias("_key"))
     groups = (
         keyed.groupBy("_key")
-        .agg(F.min("review_id").alias("first_review_id"), F.count(F.lit(1)).alias("group_size"))
+        .agg(F.min(id_col).alias(f"first_{id_col}"), F.count(F.lit(1)).alias("group_size"))
         .where(F.col("group_size") >= 2)
     )
-    return keyed.join(groups, "_key").select("review_id", "first_review_id", "group_size")
+    return keyed.join(groups, "_key").select(id_col, f"first_{id_col}", "group_size")
+
+
+def review_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose text exactly repeats another review's text under a different id."""
+    return duplicate_texts(read_table(spark, data_dir, "reviews"))
 
 
 _CLASSIC_TOKENS_SQL = r"""
