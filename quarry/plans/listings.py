@@ -14,7 +14,7 @@ from quarry.functions.parsing import lenient_double, price_reject_reason
 from quarry.operators import moments as M
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
-from quarry.sources.text import write_one_line_result
+from quarry.sources.text import read_positional_csv, write_one_line_result
 
 
 def priced(listings: DataFrame, price_col: str = "price") -> DataFrame:
@@ -28,13 +28,9 @@ def listing_price_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.partials(rows, "value", "src_file").select("src_file", "total_rows", "n", "mean", "variance")
 
 
-def _partials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listing_price_partials(spark, data_dir)
-
-
 def listing_price_mean_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean price merged from per-file partial counts and means, also written as one text line ``n<TAB>mean``."""
-    result = M.merged_mean(_partials(spark, data_dir))
+    result = M.merged_mean(listing_price_partials(spark, data_dir))
     out = output_dir or work_dir(spark, "listing_price_mean_job")
     write_one_line_result(result, out)
     return result
@@ -42,7 +38,7 @@ def listing_price_mean_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 def listing_price_variance_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sample variance merged exactly from per-file partials, also written as one text line."""
-    result = M.merged_moments(_partials(spark, data_dir))
+    result = M.merged_moments(listing_price_partials(spark, data_dir))
     out = output_dir or work_dir(spark, "listing_price_variance_job")
     write_one_line_result(result, out)
     return result
@@ -50,7 +46,7 @@ def listing_price_variance_job(spark: SparkSession, data_dir: str, output_dir: s
 
 def listing_price_reference_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged variance of the classic reducer formula over per-file partials; it depends on the file split."""
-    return M.split_dependent_variance(_partials(spark, data_dir))
+    return M.split_dependent_variance(listing_price_partials(spark, data_dir))
 
 
 def listing_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +62,7 @@ def listing_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics beside the file-partial merges and their differences, one row."""
     exact = listing_price_summary(spark, data_dir)
-    parts = _partials(spark, data_dir)
+    parts = listing_price_partials(spark, data_dir)
     mm = M.merged_mean(parts).select("mean").scalar()
     mv = M.split_dependent_variance(parts).select("variance").scalar()
     return exact.select(
@@ -187,8 +183,6 @@ def csv_price_mean(spark: SparkSession, csv_path: str, field: int = 9) -> DataFr
     Header lines do not parse, so they drop out like any other bad price.
     Partial counts and means are taken per input file, then merged.
     """
-    from quarry.sources.text import read_positional_csv
-
     raw = read_positional_csv(spark, csv_path)
     rows = raw.select(F.input_file_name().alias("_file"), lenient_double(F.col(f"_c{field}")).alias("value"))
     return M.merged_mean(M.partials(rows, "value", "_file"))
