@@ -6,94 +6,24 @@ pass every row with a bit set only once is known to be unique and passes
 straight through. Only the others shuffle, by their SHA-256, to find their
 groups. Bits set twice by different texts send a few unique rows along; the
 grouping settles them, so the result is exact at any filter size.
-
-The filter has 16 bits a row, up to ``MAX_BITS``. Beyond about
-``MAX_BITS / 16`` rows it lets more unique rows through to the shuffle and
-stays right. It is the only object sent to every task: 32 MB at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.bloom import keys_seen
 from quarry.llm.groups import with_group
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
-BITS_PER_ROW = 16
-MIN_BITS = 1 << 16
-MAX_BITS = 1 << 28
-#: Bits in a slice of the filter; slices are merged apart from each other.
-SLICE_BITS = 1 << 16
-
 
 def text_digest(text: str) -> Column:
     """Lower-case hexadecimal SHA-256 of the UTF-8 text; null counts as empty."""
     return F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
 
 
-def _bits(digest: Column, n_bits: int) -> list[Column]:
-    """Two different filter positions from separate parts of the digest."""
-    first, second = [F.conv(F.substring(digest, start, 12), 16, 10).cast("long") % n_bits for start in (1, 13)]
-    return [first, F.when(first != second, second).otherwise((first + 1) % n_bits)]
-
-
-def _bits_set_twice(digests: DataFrame, n_bits: int) -> bytes:
-    """The merged filter: a packed bit for each position that at least two rows set."""
-
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per touched slice: the positions set in this task, those set again listed twice."""
-        seen = [np.concatenate([c.to_numpy(zero_copy_only=False) for c in b.columns]) for b in batches if b.num_rows]
-        if not seen:
-            return
-        at, times = np.unique(np.concatenate(seen), return_counts=True)
-        at = np.repeat(at, np.minimum(times, 2))
-        slices, starts = np.unique(at // SLICE_BITS, return_index=True)
-        inside = (at % SLICE_BITS).astype("<u2")
-        lists = [part.tobytes() for part in np.split(inside, starts[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(slices), pa.array(lists, pa.binary())], ["slice", "places"])
-
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        times = np.zeros(SLICE_BITS, np.int64)
-        for places in group["places"]:
-            times += np.bincount(np.frombuffer(places, "<u2"), minlength=SLICE_BITS)
-        return pd.DataFrame({"slice": [group["slice"].iloc[0]], "twice": [np.packbits(times > 1).tobytes()]})
-
-    merged = digests.select(*_bits(F.col("text_sha256"), n_bits)).toDF("first", "second").mapInArrow(positions, "slice long, places binary")
-    merged = merged.groupBy("slice").applyInPandas(merge, "slice long, twice binary")
-    filled = np.zeros(n_bits // 8, np.uint8)
-    for row in merged.collect():
-        at = row["slice"] * SLICE_BITS // 8
-        filled[at : at + SLICE_BITS // 8] = np.frombuffer(row["twice"], np.uint8)
-    return filled.tobytes()
-
-
-def possibly_repeated(digests: DataFrame) -> Column:
-    """A condition on ``text_sha256`` that holds for every repeated value and for few others.
-
-    ``digests`` is read twice: to count its rows and to fill the filter.
-    """
-    wanted = digests.count() * BITS_PER_ROW
-    n_bits = MIN_BITS
-    while n_bits < min(wanted, MAX_BITS):
-        n_bits *= 2
-    filled = digests.sparkSession.sparkContext.broadcast(_bits_set_twice(digests, n_bits))
-
-    @F.pandas_udf("boolean")
-    def twice(first: pd.Series, second: pd.Series) -> pd.Series:
-        bits = np.frombuffer(filled.value, np.uint8)
-        found = [bits[at >> 3] >> (7 - (at & 7)) & 1 for at in (first.to_numpy(), second.to_numpy())]
-        return pd.Series((found[0] & found[1]).astype(bool))
-
-    return twice(*_bits(F.col("text_sha256"), n_bits))
-
-
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``keep_id, group_size, kept, text_sha256`` added.
 
@@ -108,8 +38,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def mark_digests(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``mark_copies`` for rows that carry ``text_sha256`` already."""
-    maybe = possibly_repeated(docs.select("text_sha256"))
-    marked = docs.withColumn("_maybe", maybe)
+    key = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long")
+    marked = docs.withColumn("_maybe", keys_seen(docs.select(key.alias("key")), times=2)(key))
     unique = marked.filter(~F.col("_maybe")).drop("_maybe").withColumns(
         {"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
