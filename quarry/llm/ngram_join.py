@@ -32,7 +32,7 @@ from quarry.sources.tables import read_table
 #: Common shingles known to every task, the most frequent first. Others sort before them and count as rare.
 COMMON = 1_000_000
 #: Shingles counted together before only the repeated ones are passed on.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 2_000_000
 MOST_MATCHES = 3
 
 

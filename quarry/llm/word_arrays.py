@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at a time. A longer text is worked on alone, and whole.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _BASE = 0x9E3779B97F4A7C15
 
