@@ -6,23 +6,25 @@ pass too, so whoever uses it settles them afterwards.
 
 A filter has 16 bits a row, up to ``MAX_BITS``. With more than about
 ``MAX_BITS / 16`` rows it lets more of the others pass and stays right. It is
-sent to every task: 32 MB at most, whatever the size of the tables.
+sent to every task: 16 MB at most, whatever the size of the tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.word_arrays import mixed
 
 BITS_PER_ROW = 16
-MIN_BITS, MAX_BITS = 1 << 16, 1 << 28
+MIN_BITS, MAX_BITS = 1 << 16, 1 << 27
 #: Bits in a slice of the filter; slices are merged apart from each other.
 SLICE_BITS = 1 << 16
 
@@ -35,12 +37,33 @@ def places(keys: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return first, np.where(first == second, (first + 1) % n_bits, second)
 
 
-def keys_seen(keys: DataFrame, times: int, n_rows: int | None = None) -> Callable[[Column], Column]:
-    """A condition for 64-bit keys: true for all that at least ``times`` rows of ``keys`` hold, and for few others.
+@dataclass
+class KeyFilter:
+    """True for all keys that were seen often enough, and for few others."""
 
-    ``keys`` has one column without nulls. It is counted unless ``n_rows`` is given.
-    """
-    wanted, n_bits = (keys.count() if n_rows is None else n_rows) * BITS_PER_ROW, MIN_BITS
+    bits: Broadcast
+    n_bits: int
+
+    def test(self, keys: np.ndarray) -> np.ndarray:
+        """For use inside tasks that run Python anyway."""
+        bits, found = self.bits.value, np.ones(len(keys), bool)
+        for at in places(keys, self.n_bits):
+            found &= (bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
+        return found
+
+    def __call__(self, keys: Column | str) -> Column:
+        """The same as a condition on a column without nulls."""
+
+        @F.pandas_udf("boolean")
+        def seen(values: pd.Series) -> pd.Series:
+            return pd.Series(self.test(values.to_numpy()))
+
+        return seen(keys)
+
+
+def keys_seen(keys: DataFrame, times: int) -> KeyFilter:
+    """A filter for the 64-bit keys that at least ``times`` rows of ``keys`` hold; it has one column without nulls."""
+    wanted, n_bits = keys.count() * BITS_PER_ROW, MIN_BITS
     while n_bits < min(wanted, MAX_BITS):
         n_bits *= 2
     name = keys.columns[0]
@@ -67,13 +90,4 @@ def keys_seen(keys: DataFrame, times: int, n_rows: int | None = None) -> Callabl
     for row in merged.groupBy("slice").applyInPandas(merge, "slice long, held binary").collect():
         at = row["slice"] * SLICE_BITS // 8
         filled[at : at + SLICE_BITS // 8] = np.frombuffer(row["held"], np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(filled)
-
-    @F.pandas_udf("boolean")
-    def seen(values: pd.Series) -> pd.Series:
-        bits, found = shared.value, np.ones(len(values), bool)
-        for at in places(values.to_numpy(), n_bits):
-            found &= (bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
-        return pd.Series(found)
-
-    return seen
+    return KeyFilter(keys.sparkSession.sparkContext.broadcast(filled), n_bits)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bloom import keys_seen
+from quarry.llm.bloom import KeyFilter, keys_seen
 from quarry.llm.groups import connected_components, with_group
 from quarry.llm.word_arrays import mixed, shingle_documents, words
 from quarry.session import materialize
@@ -136,11 +136,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.filter(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b")
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, shingles`` for ``docs`` (``doc_id, text``)."""
+def shingle_sets(docs: DataFrame, width: int, wanted: KeyFilter) -> DataFrame:
+    """``doc_id, shingles`` for the ``docs`` (``doc_id, text``) with wanted ids."""
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted.test(batch.column(0).to_numpy())))
             for rows, hashes, first in _sets(batch.column(1), width):
                 lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(rows.start, len(lists)), lists], ["doc_id", "shingles"])
@@ -173,7 +174,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     hubs = materialize(hubs.filter("entries > 1"), "hubs")
     alive = hubs.select("doc_id").distinct()
     one_each = docs.select("doc_id", "text").filter("doc_id is not null")
-    sets = materialize(shingle_sets(one_each.filter(keys_seen(alive, times=1)("doc_id")), width), "shingle-sets")
+    sets = materialize(shingle_sets(one_each, width, keys_seen(alive, times=1)), "shingle-sets")
 
     def fits(n: str, rest: str, other_n: str, other_rest: str) -> Column:
         return F.least(rest, other_rest) >= _least_overlap(F.col(n), F.col(other_n), percent)
