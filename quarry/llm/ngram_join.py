@@ -127,8 +127,11 @@ def _least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / F.lit(100.0 + percent) - 1e-9)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a, b``) whose sets are similar enough."""
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a, b``) whose sets are similar enough. Only documents of these pairs get their full sets."""
+    pairs = materialize(pairs, "candidates")
+    wanted = keys_seen(pairs.select("a").union(pairs.select("b")).distinct(), times=1)
+    sets = materialize(shingle_sets(docs, width, wanted), "shingle-sets")
     joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
     joined = joined.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -172,16 +175,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     entries = materialize(entries.withColumn("rest", F.col("n") - F.col("at")), "prefix-entries")
     hubs = with_group(entries, "shingle", "doc_id", hub=("min", F.struct("at", "n", "doc_id")), entries=("sum", F.lit(1)))
     hubs = materialize(hubs.filter("entries > 1"), "hubs")
-    alive = hubs.select("doc_id").distinct()
     one_each = docs.select("doc_id", "text").filter("doc_id is not null")
-    sets = materialize(shingle_sets(one_each, width, keys_seen(alive, times=1)), "shingle-sets")
 
     def fits(n: str, rest: str, other_n: str, other_rest: str) -> Column:
         return F.least(rest, other_rest) >= _least_overlap(F.col(n), F.col(other_n), percent)
 
     to_hub = hubs.select("doc_id", "n", "rest", F.col("hub.doc_id").alias("b"), F.col("hub.n").alias("bn"), (F.col("hub.n") - F.col("hub.at")).alias("brest"))
     to_hub = to_hub.filter("doc_id <> b").filter(fits("n", "rest", "bn", "brest")).select(F.col("doc_id").alias("a"), "b").distinct()
-    links = materialize(_similar(to_hub, sets, percent), "hub-links")
+    links = materialize(_similar(to_hub, one_each, width, percent), "hub-links")
     members = materialize(connected_components(links), "hub-components")
 
     placed = hubs.drop("hub", "entries").join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -198,7 +199,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pairs = across.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
         F.count("*").alias("shared"), F.first("x.matches").alias("matches"), first_fits.alias("fits")
     ).filter("fits and shared >= matches")
-    more = _similar(pairs.select("a", "b"), sets, percent)
+    more = _similar(pairs.select("a", "b"), one_each, width, percent)
     components = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")
     # Only the first document of each set has a component here; the others get it as the smallest id of their set.
     rows = materialize(found.drop("prefix", "matches").join(components, "doc_id", "left"), "named-sets")
