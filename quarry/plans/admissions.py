@@ -73,7 +73,9 @@ def admission_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict load check of both tables: every used field must be a finite number, else the job fails."""
     a = checked_numeric(training(spark, data_dir), "admissions", FEATURES + [LABEL])
     b = checked_numeric(read_table(spark, data_dir, "applicants"), "applicants", FEATURES)
-    return a.unionByName(b)
+    checked = a.unionByName(b)
+    # Run now: Spark would skip the check for a caller who only counts the rows or drops a column.
+    return spark.createDataFrame(checked.collect(), checked.schema)
 
 
 def admission_train_predict_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:

@@ -7,12 +7,12 @@ aside, never an error. Every row counts once per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import lenient_double, price_reject_reason
 from quarry.operators import moments as M
-from quarry.session import work_dir
+from quarry.session import materialize, work_dir
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_positional_csv, write_one_line_result
 
@@ -78,10 +78,26 @@ def listing_price_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listing_price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row whose price does not parse, with the reason: 'null', 'empty' or 'unparseable'."""
+def listing_price_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes every row whose price does not parse, with the reason: 'null', 'empty' or 'unparseable'."""
     rows = read_table(spark, data_dir, "listings").select("id", "src_file", "price")
-    return rows.select("*", price_reject_reason(F.col("price")).alias("reason")).where(F.col("reason").isNotNull())
+    rejected = rows.select("*", price_reject_reason(F.col("price")).alias("reason")).where(F.col("reason").isNotNull())
+    return materialize(rejected, "price-quarantine", output_dir)
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a listing's price from one scrape to the next: ``id, scraped_at, previous_scraped_at, old_price, new_price``.
+
+    Scrapes without a readable price are left out first, so a change is seen
+    across them. The rows of one listing are few: one for each time it was scraped.
+    """
+    rows = priced(read_table(spark, data_dir, "listings").select("id", "scraped_at", "price")).where(F.col("value").isNotNull())
+    scrapes = rows.select("id", "scraped_at", "value").dropDuplicates(["id", "scraped_at"])
+    before = Window.partitionBy("id").orderBy("scraped_at")
+    return scrapes.select(
+        "id", "scraped_at", F.lag("scraped_at").over(before).alias("previous_scraped_at"),
+        F.lag("value").over(before).alias("old_price"), F.col("value").alias("new_price"),
+    ).where(F.col("old_price") != F.col("new_price"))
 
 
 def listing_price_moments_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +186,10 @@ FROM p WHERE value IS NOT NULL GROUP BY neighbourhood_group, room_type"""
 LISTING_PRICE_MOMENTS_BY_HOST_SQL = "WITH" + _PARSED + """
 SELECT host_id, count(value) AS n, avg(value) AS mean, var_samp(value) AS variance, count(DISTINCT id) AS listings
 FROM p GROUP BY host_id HAVING count(value) > 0"""
+LISTING_PRICE_CHANGES_SQL = "WITH" + _PARSED + """, s AS (SELECT DISTINCT id, scraped_at, value FROM p WHERE value IS NOT NULL),
+c AS (SELECT id, scraped_at, lag(scraped_at) OVER w AS previous_scraped_at, lag(value) OVER w AS old_price, value AS new_price
+      FROM s WINDOW w AS (PARTITION BY id ORDER BY scraped_at))
+SELECT * FROM c WHERE old_price <> new_price"""
 LISTING_CURRENT_SNAPSHOT_SQL = """
 SELECT * EXCLUDE (rn) FROM (
     SELECT l.*, count(*) OVER (PARTITION BY id) AS scrape_count,

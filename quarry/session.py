@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    ``checkpoint_dir`` is a folder that all machines share. It can only be set
+    before the session starts; None leaves it to the cluster's own settings.
+    """
+    builder = SparkSession.builder if checkpoint_dir is None else SparkSession.builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -25,19 +31,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Only when the session has none (a local test session) a fresh local
-    folder is made and registered, so later calls agree on it.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder that ``spark.checkpoint.dir`` names."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share before the session starts")
     return root.rstrip("/")
 
 
@@ -46,8 +43,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "materialized", path: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet to ``path``, by default under the shared checkpoint folder, and read it from there.
 
     Used where an operator makes several passes over an expensive input: the
     passes read the written rows instead of recomputing them, the lineage is
@@ -55,6 +52,6 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     job computes the input once (an unpersisted ``checkpoint()`` would compute
     it twice).
     """
-    path = work_dir(df.sparkSession, name)
+    path = path or work_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

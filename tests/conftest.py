@@ -12,9 +12,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="quarry-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-tests-"))
+    session = build_session("local[4]", shuffle_partitions=8, app_name="quarry-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="quarry-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

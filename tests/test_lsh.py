@@ -173,6 +173,25 @@ def test_large_group_of_copies(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, full))
 
 
+def test_neighbours_of_vectors_with_many_copies(spark):
+    rows, _ = random_vectors(spark, n=200)
+    probes = [v for _, v in rows if v is not None and len(v) == len(rows[5][1]) and np.isfinite(v).all() and any(v)][:30]
+    # Made-up copies: each probe is in the table twelve times, every other one rescaled.
+    rows = [(1000 * i + k, [x * (1 + i % 2 * k) for x in v]) for i, v in enumerate(probes) for k in range(12)]
+    items = spark.createDataFrame(rows, "vec_id long, features array<double>")
+    queries = spark.createDataFrame([*enumerate(probes)], "query_id long, features array<double>")
+    index = CellIndex(items, "vec_id", "features", max_copies=10)
+    found = {}
+    for r in index.nearest(queries, "query_id", "features", 10).collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["distance"]))
+    unit = np.array([v for _, v in rows]) / np.linalg.norm([v for _, v in rows], axis=1)[:, None]
+    for i, v in enumerate(probes):
+        want = np.sort(1 - unit @ (np.array(v) / np.linalg.norm(v)))[:10]
+        assert np.allclose(sorted(d for _, d in found[i]), want, atol=1e-12)
+    with pytest.raises(ValueError, match="copies"):
+        index.nearest(queries, "query_id", "features", 11)
+
+
 def test_model_join_and_neighbours(spark):
     model = RandomHyperplanesLSHModel(PLANES)
     df = abc(spark)

@@ -81,3 +81,14 @@ def test_mean_job_writes_one_line(spark, sf0001, tmp_path):
     row = L.listing_price_mean_job(spark, sf0001, out).first()
     lines = [r[0] for r in spark.read.text(out).collect()]
     assert lines == [f"{row['n']}\t{row['mean']}"]
+
+
+def test_price_changes_match_reference_sql(spark, sf001):
+    assert_matches(L.listing_price_changes(spark, sf001), sf001, L.LISTING_PRICE_CHANGES_SQL, ["id", "scraped_at"])
+    assert L.listing_price_changes(spark, sf001).count() > 0
+
+
+def test_quarantine_replaces_earlier_output(spark, sf0001, tmp_path):
+    for _ in range(2):
+        found = L.listing_price_quarantine(spark, sf0001, str(tmp_path / "rejected"))
+        assert found.count() == spark.read.parquet(str(tmp_path / "rejected")).count() > 0
