@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Makes Spark remove the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Where the frames were written whose folders this module named.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry", checkpoint_dir: str | None = None
@@ -50,8 +56,29 @@ def materialize(df: DataFrame, name: str = "materialized", path: str | None = No
     passes read the written rows instead of recomputing them, the lineage is
     cut, and a lost executor costs a re-read, not a recomputation. One write
     job computes the input once (an unpersisted ``checkpoint()`` would compute
-    it twice).
+    it twice). The job's shuffle files go when it ends, since nothing reads them
+    after that.
+    """
+    own, spark = path or work_dir(df.sparkSession, name), df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(own)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    written = spark.read.parquet(own)
+    if path is None:
+        _written[written] = own
+    return written
+
+
+def discard(*frames: DataFrame) -> None:
+    """Deletes what ``materialize`` wrote for these frames, once nothing reads them any more.
+
+    Only folders that it named itself in this run are deleted; other frames are left alone.
     """
-    path = path or work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    for df in frames:
+        if path := _written.pop(df, None):
+            spark = df.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
