@@ -7,11 +7,16 @@ there; it takes a longer prefix and must share correspondingly more of it (its
 ``matches``), whichever promises the least work.
 
 Large groups of near copies would still give all their pairs. But a group only
-has to hang together: first each document is compared with one hub of every
-shingle that it shares. Documents linked that way need no comparison among each
-other, and only pairs across components go through the full join. Equal sets
-count as one document throughout. So every link between components is found,
-and the components are exact.
+has to hang together: every shared shingle has a hub, and first each document is
+compared with the smallest and with the likeliest of its hubs. Documents linked
+that way need no comparison among each other, and only pairs across components
+go through the full join. Equal sets count as one document throughout. So every
+link between components is found, and the components are exact.
+
+Full sets are large, so few documents should need theirs. A sketch of each set
+has the parity of its shingles in ``SKETCH_BITS`` classes. Two sketches differ in
+at most as many bits as the sets differ in shingles, so pairs whose sketches
+differ in more than similar sets can are left out before verification.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 from quarry.llm.bloom import KeyFilter, keys_seen
 from quarry.llm.groups import connected_components, with_group
 from quarry.llm.word_arrays import mixed, shingle_documents, words
-from quarry.session import materialize
+from quarry.session import discard, materialize
 from quarry.sources.tables import read_table
 
 #: Common shingles known to every task, the most frequent first. Others sort before them and count as rare.
@@ -34,6 +39,7 @@ COMMON = 1_000_000
 #: Shingles counted together before only the repeated ones are passed on.
 COUNTED_TOGETHER = 2_000_000
 MOST_MATCHES = 3
+SKETCH_BITS = 512
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -77,10 +83,11 @@ def common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
 
 
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, same, matches, prefix`` for ``docs`` (``doc_id, text``).
+    """``doc_id, n_shingles, same, matches, prefix, sketch`` for ``docs`` (``doc_id, text``).
 
     ``same`` is a 128-bit digest of the set. ``prefix`` has the rarest
-    shingles, as many as ``MOST_MATCHES`` matches may need.
+    shingles, as many as ``MOST_MATCHES`` matches may need. ``sketch`` has the
+    parities, 64 in a number.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.select("text"), width))
 
@@ -102,6 +109,9 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 digests = pa.Array.from_buffers(pa.binary(), len(sizes), [
                     None, pa.py_buffer(np.arange(0, 16 * len(sizes) + 1, 16, np.int32)), pa.py_buffer(np.ascontiguousarray(same)),
                 ])
+                classes = document * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64)
+                odd = np.bincount(classes, minlength=len(sizes) * SKETCH_BITS) & 1
+                sketches = np.packbits(odd.astype(bool)).view(np.int64)
                 order = np.lexsort((hashes, known, document))
                 hashes, known = hashes[order], known[order]
                 base = sizes + (-percent * sizes // 100)  # the size less the least overlap, rounded up
@@ -116,10 +126,11 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(rows.start, len(sizes)), pa.array(sizes), digests, pa.array(matches),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[took].view(np.int64))),
-                ], ["doc_id", "n_shingles", "same", "matches", "prefix"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * (SKETCH_BITS // 64)), pa.array(sketches)),
+                ], ["doc_id", "n_shingles", "same", "matches", "prefix", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        of_texts, "doc_id long, n_shingles long, same binary, matches long, prefix array<long>"
+        of_texts, "doc_id long, n_shingles long, same binary, matches long, prefix array<long>, sketch array<long>"
     )
 
 
@@ -127,6 +138,17 @@ def _least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / F.lit(100.0 + percent) - 1e-9)
 
 
+def _sketch_difference(a: str, b: str) -> Column:
+    """Bits in which two sketches differ."""
+    parts = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)]
+    return sum(parts[1:], parts[0])
+
+
+def _most_difference(a: Column, b: Column, percent: int) -> Column:
+    """Shingles that only one of two similar sets of these sizes can have."""
+    return a + b - 2 * _least_overlap(a, b, percent)
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a, b``) whose sets are similar enough. Only documents of these pairs get their full sets."""
     pairs = materialize(pairs, "candidates")
@@ -136,7 +158,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     joined = joined.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
     both = F.size(F.array_intersect("of_a", "of_b"))
     joined = joined.select("a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-    return joined.filter(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b")
+    links = materialize(joined.filter(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b"), "links")
+    discard(pairs, sets)
+    return links
 
 
 def shingle_sets(docs: DataFrame, width: int, wanted: KeyFilter) -> DataFrame:
@@ -166,14 +190,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = materialize(
         found.filter("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
             F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("matches").alias("matches"),
-            F.min_by("prefix", "doc_id").alias("prefix"),
+            F.min_by("prefix", "doc_id").alias("prefix"), F.min_by("sketch", "doc_id").alias("sketch"),
         ), "set-classes",
     )
     entries = classes.select("doc_id", "n", "matches", F.posexplode("prefix").alias("at", "shingle"))
     entries = entries.filter(keys_seen(entries.select("shingle"), times=2)("shingle"))
     # What two documents can have in common from a shared shingle on.
     entries = materialize(entries.withColumn("rest", F.col("n") - F.col("at")), "prefix-entries")
-    hubs = with_group(entries, "shingle", "doc_id", hub=("min", F.struct("at", "n", "doc_id")), entries=("sum", F.lit(1)))
+    hubs = with_group(entries, "shingle", "doc_id", hub=("min", F.struct("n", "doc_id", "at")), entries=("sum", F.lit(1)))
     hubs = materialize(hubs.filter("entries > 1"), "hubs")
     one_each = docs.select("doc_id", "text").filter("doc_id is not null")
 
@@ -181,18 +205,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return F.least(rest, other_rest) >= _least_overlap(F.col(n), F.col(other_n), percent)
 
     to_hub = hubs.select("doc_id", "n", "rest", F.col("hub.doc_id").alias("b"), F.col("hub.n").alias("bn"), (F.col("hub.n") - F.col("hub.at")).alias("brest"))
-    to_hub = to_hub.filter("doc_id <> b").filter(fits("n", "rest", "bn", "brest")).select(F.col("doc_id").alias("a"), "b").distinct()
-    links = materialize(_similar(to_hub, one_each, width, percent), "hub-links")
+    to_hub = to_hub.filter("doc_id <> b").filter(fits("n", "rest", "bn", "brest")).select(F.col("doc_id").alias("a"), "b", "n", "bn").distinct()
+    sketches = classes.select("doc_id", "sketch")
+    to_hub = to_hub.join(sketches.toDF("a", "of_a"), "a").join(sketches.toDF("b", "of_b"), "b").withColumn("apart", _sketch_difference("of_a", "of_b"))
+    to_hub = to_hub.filter(F.col("apart") <= _most_difference(F.col("n"), F.col("bn"), percent)).groupBy("a").agg(
+        F.array_distinct(F.array(F.min(F.struct("bn", "b"))["b"], F.min(F.struct("apart", "b"))["b"])).alias("hubs")
+    )
+    links = _similar(to_hub.select("a", F.explode("hubs").alias("b")), one_each, width, percent)
     members = materialize(connected_components(links), "hub-components")
 
     placed = hubs.drop("hub", "entries").join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed")
     open_ = with_group(placed, "shingle", "doc_id", low=("min", F.col("component")), high=("max", F.col("component")))
-    open_ = materialize(open_.filter("low < high").drop("low", "high"), "open-entries")
+    open_ = materialize(open_.filter("low < high").drop("low", "high").join(sketches, "doc_id"), "open-entries")
     x, y = open_.alias("x"), open_.alias("y")
     larger = F.struct("x.n", "x.doc_id") > F.struct("y.n", "y.doc_id")
     across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & larger
                     & (100 * F.col("y.n") >= percent * F.col("x.n"))
+                    & (_sketch_difference("x.sketch", "y.sketch") <= _most_difference(F.col("x.n"), F.col("y.n"), percent))
                     & (F.col("x.at") < F.col("x.n") + F.col("x.matches") - F.ceil(percent * F.col("x.n") / 100.0 - 1e-9))
                     & (F.col("y.at") < F.col("y.n") + F.col("x.matches") - _least_overlap(F.col("y.n"), F.col("y.n"), percent)))
     first_fits = F.max(fits("x.n", "x.rest", "y.n", "y.rest"))
@@ -202,7 +232,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     more = _similar(pairs.select("a", "b"), one_each, width, percent)
     components = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")
     # Only the first document of each set has a component here; the others get it as the smallest id of their set.
-    rows = materialize(found.drop("prefix", "matches").join(components, "doc_id", "left"), "named-sets")
+    rows = materialize(found.drop("prefix", "matches", "sketch").join(components, "doc_id", "left"), "named-sets")
     smallest = with_group(rows.filter("n_shingles > 0"), "same", "doc_id", component_id=("min", F.coalesce("component", "doc_id")))
     return smallest.select("doc_id", "n_shingles", "component_id").union(
         rows.filter("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")
