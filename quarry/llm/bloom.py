@@ -27,6 +27,8 @@ BITS_PER_ROW = 16
 MIN_BITS, MAX_BITS = 1 << 16, 1 << 27
 #: Bits in a slice of the filter; slices are merged apart from each other.
 SLICE_BITS = 1 << 16
+#: Keys whose bits a task holds at a time.
+KEYS_TOGETHER = 4_000_000
 
 
 def places(keys: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,15 +71,25 @@ def keys_seen(keys: DataFrame, times: int) -> KeyFilter:
     name = keys.columns[0]
 
     def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per slice: the bits set in this task, each as often as set but ``times`` at most."""
-        found = [np.concatenate(places(b.column(0).to_numpy(), n_bits)) for b in batches if b.num_rows]
-        if not found:
-            return
-        at, n = np.unique(np.concatenate(found), return_counts=True)
-        at = np.repeat(at, np.minimum(n, times))
-        slices, starts = np.unique(at // SLICE_BITS, return_index=True)
-        lists = [part.tobytes() for part in np.split((at % SLICE_BITS).astype("<u2"), starts[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(slices), pa.array(lists, pa.binary())], ["slice", "bits"])
+        """The bits set in this task by slice, each as often as set but ``times`` at most; a row for some million keys at a time."""
+        held: list[np.ndarray] = []
+
+        def slices() -> Iterator[pa.RecordBatch]:
+            if not held:
+                return
+            at, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            at = np.repeat(at, np.minimum(n, times))
+            found, starts = np.unique(at // SLICE_BITS, return_index=True)
+            lists = [part.tobytes() for part in np.split((at % SLICE_BITS).astype("<u2"), starts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(lists, pa.binary())], ["slice", "bits"])
+
+        for batch in batches:
+            if batch.num_rows:
+                held.append(np.concatenate(places(batch.column(0).to_numpy(), n_bits)))
+            if sum(map(len, held)) >= 2 * KEYS_TOGETHER:
+                yield from slices()
+        yield from slices()
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         n = np.zeros(SLICE_BITS, np.int64)

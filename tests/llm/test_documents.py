@@ -156,6 +156,21 @@ def test_shared_passages_are_found_with_changed_words(spark):
     assert {x for r in found for x in (r.doc_id, r.other_id)} == want
 
 
+def test_passages_are_found_when_others_quote_parts_of_them(spark):
+    """Of ten documents two share 60 words; those with the smallest and largest ids quote 40 of these."""
+    r = random.Random(6)
+    vocabulary, docs = [f"w{i}" for i in range(50000)], {}
+    for group in range(10):
+        passage = r.choices(vocabulary, k=60)
+        for i, part in {1: passage[:40], 8: passage[:40], 2: passage[20:], 9: passage[20:], 4: passage, 5: passage}.items():
+            docs[100 * i + group] = r.choices(vocabulary, k=30) + part + r.choices(vocabulary, k=30)
+    runs = {i: {tuple(d[k : k + 50]) for k in range(len(d) - 49)} for i, d in docs.items()}
+    want = {(a, b) for a in runs for b in runs if a < b and runs[a] & runs[b]}
+    found = passages.shared_passages(spark.createDataFrame([(i, " ".join(d)) for i, d in docs.items()], "doc_id long, text string")).collect()
+    assert len(want) == 10
+    assert {(r.doc_id, r.other_id) for r in found} == want
+
+
 def test_toxic_words_are_learned_from_some_texts(spark):
     """The insult is a made-up stem with any ending; half of the toxic texts are not confirmed."""
     r = random.Random(4)
