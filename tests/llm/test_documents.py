@@ -171,6 +171,25 @@ def test_passages_are_found_when_others_quote_parts_of_them(spark):
     assert {(r.doc_id, r.other_id) for r in found} == want
 
 
+def test_most_passages_are_found_up_to_the_least_similarity(spark):
+    r = random.Random(7)
+    vocabulary, docs = [f"w{i}" for i in range(5000)], []
+    changes = {"every fifth": lambda: range(2, 60, 5)} | {n: lambda n=n: r.sample(range(60), n) for n in (3, 6, 9, 12)}
+    for places in changes.values():
+        for _ in range(100):
+            passage = r.choices(vocabulary, k=60)
+            changed = [*passage]
+            for i in places():
+                changed[i] = f"x{r.random()}"
+            docs += [r.choices(vocabulary, k=40) + p + r.choices(vocabulary, k=40) for p in (passage, changed)]
+    found = passages.shared_passages(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")).collect()
+    pairs = {(r.doc_id, r.other_id) for r in found}
+    assert all(b == a + 1 and a % 2 == 0 for a, b in pairs)
+    recall = {kind: sum(a // 200 == k for a, _ in pairs) for k, kind in enumerate(changes)}
+    print(recall)
+    assert min(recall.values()) >= 95
+
+
 def test_toxic_words_are_learned_from_some_texts(spark):
     """The insult is a made-up stem with any ending; half of the toxic texts are not confirmed."""
     r = random.Random(4)
