@@ -20,14 +20,22 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
-#: Comments, elements whose content is no text, and single tags with their attributes.
+#: Comments, beginnings of elements whose content is no text, and single tags with their attributes.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|canvas|head|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|math|iframe|object|canvas|head|title|textarea|select|button)\b[^>]*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*+)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+#: Tags at which an element without text ends if it is never closed.
+NEXT_BLOCK = re.compile(
+    r"</?(?:address|article|aside|blockquote|body|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|p|pre|section|"
+    r"table|tbody|td|th|tr|ul)(?=[\s/>])",
+    re.IGNORECASE,
+)
+#: Elements that cannot hold another of their kind: a second one shows that the first was not closed.
+NEVER_NESTED = frozenset(("select", "button"))
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -53,6 +61,8 @@ STOP_WORDS = frozenset(
 )
 #: Characters from which on a block can be judged alone, share of stop words in running text, share of links in lists of links.
 LONG, RUNNING, LINKED = 80, 0.08, 0.5
+#: A page with a smaller share of stop words is in a language that the list does not cover.
+KNOWN = 0.02
 
 
 @dataclass
@@ -63,15 +73,52 @@ class Block:
     article: int
     outside: bool
 
-    def good(self) -> bool | None:
-        """The verdict on the block alone; None if it is too short to tell."""
-        if self.outside or self.linked > LINKED * len(self.text):
+    def linking(self) -> bool:
+        return self.linked > LINKED * len(self.text)
+
+    def stop_words(self) -> tuple[int, int]:
+        """How many words are stop words, and how many words there are."""
+        found = self.text.lower().split()
+        return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in found), len(found)
+
+    def good(self, known: bool) -> bool | None:
+        """The verdict on the block alone; None if it is too short to tell. Stop words count if the language is ``known``."""
+        if self.outside or self.linking():
             return False
         if len(self.text) < LONG:
             return None
-        found = self.text.lower().split()
-        running = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in found) >= RUNNING * len(found)
-        return True if running else None if self.article else False
+        stop, n = self.stop_words()
+        return True if not known or stop >= RUNNING * n else None if self.article else False
+
+
+def known_language(found: list[Block]) -> bool:
+    """Whether the long blocks of a page have more than a few stop words."""
+    counts = [b.stop_words() for b in found if len(b.text) >= LONG and not b.outside and not b.linking()]
+    return sum(stop for stop, _ in counts) >= KNOWN * sum(n for _, n in counts)
+
+
+class Hidden:
+    """Finds where elements without text end in a page. Each closing tag is searched for once."""
+
+    def __init__(self, page: str) -> None:
+        self.page = page
+        self.closings: dict[str, tuple[int, int]] = {}
+
+    def end(self, name: str, start: int) -> int:
+        """The end of an element whose content begins at ``start``."""
+        closing = self.closings.get(name, (-1, -1))
+        if closing[0] < start:
+            found = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(self.page, start)
+            closing = self.closings[name] = found.span() if found else (len(self.page) + 1, -1)
+        closed = closing[1] >= 0
+        if closed and name in NEVER_NESTED:
+            closed = not re.compile(rf"<{name}\b", re.IGNORECASE).search(self.page, start, closing[0])
+        if closed:
+            return closing[1]
+        if name == "head":
+            return start  # What it may hold is hidden by itself.
+        block = NEXT_BLOCK.search(self.page, start)
+        return block.start() if block else len(self.page)
 
 
 def blocks(page: str) -> Iterator[Block]:
@@ -87,11 +134,12 @@ def blocks(page: str) -> Iterator[Block]:
         parts.clear()
         linked = 0
 
-    for tag in MARKUP.finditer(page):
+    hidden = Hidden(page)
+    while tag := MARKUP.search(page, at):
         if tag.start() > at:
             parts.append(piece := page[at : tag.start()])
             linked += len(piece) if in_link else 0
-        at = tag.end()
+        at = hidden.end(tag[1].lower(), tag.end()) if tag[1] else tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
@@ -141,7 +189,8 @@ def main_text(page: str) -> str:
     good if none of them is decided. Of two equally near neighbours a good one counts.
     """
     found = [*blocks(page)]
-    labels = [b.good() for b in found]
+    known = known_language(found)
+    labels = [b.good(known) for b in found]
     inside: dict[int, list[int]] = {}
     for i, block in enumerate(found):
         if block.article and not block.outside:

@@ -21,6 +21,20 @@ def test_main_text_leaves_out_what_stands_around_it():
     assert main_text.inherited([None, True, None, None, False, None], otherwise=False) == [True, True, True, False, False, False]
 
 
+def test_elements_that_are_never_closed_do_not_hide_the_article():
+    article = f"<article><p>{RUNNING}</p>"
+    assert main_text.main_text(f"<head><title>x</title><script>'<p>'</script><body>{article}") == RUNNING
+    for name in ("select", "button", "svg", "canvas"):
+        assert main_text.main_text(f"{article}<{name}>Hidden<p>{RUNNING}</p></article>") == f"{RUNNING}\n\n{RUNNING}"
+    assert main_text.main_text(f"{article}<button>A<p>{RUNNING}</p><button>B</button></article>") == f"{RUNNING}\n\n{RUNNING}"
+
+
+def test_text_in_a_language_without_known_stop_words_is_kept():
+    text = "Кошка сидела на окне и смотрела, как во дворе играют дети, а потом долго спала у тёплой печки до самого вечера."
+    menu = "<ul><li><a href=/>Главная</a></li></ul>"
+    assert main_text.main_text(f"<body>{menu}<div><p>{text}</p><p>{text}</p></div>{menu}") == f"{text}\n\n{text}"
+
+
 def test_null_pages_have_no_text(spark):
     pages = spark.createDataFrame([(1, None, None), (1, None, None), (None, "u", f"<p>{RUNNING}")], "page_id long, url string, html string")
     found = main_text.extract(pages.withColumn("text", F.lit(1))).collect()
