@@ -186,7 +186,6 @@ def test_most_passages_are_found_up_to_the_least_similarity(spark):
     pairs = {(r.doc_id, r.other_id) for r in found}
     assert all(b == a + 1 and a % 2 == 0 for a, b in pairs)
     recall = {kind: sum(a // 200 == k for a, _ in pairs) for k, kind in enumerate(changes)}
-    print(recall)
     assert min(recall.values()) >= 95
 
 
