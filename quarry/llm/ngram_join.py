@@ -226,8 +226,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                     & (F.col("x.at") < F.col("x.n") + F.col("x.matches") - F.ceil(percent * F.col("x.n") / 100.0 - 1e-9))
                     & (F.col("y.at") < F.col("y.n") + F.col("x.matches") - _least_overlap(F.col("y.n"), F.col("y.n"), percent)))
     first_fits = F.max(fits("x.n", "x.rest", "y.n", "y.rest"))
+    # Small sets may be similar with fewer common shingles than the prefix asks for.
+    needed = F.least("x.matches", _least_overlap(F.col("x.n"), F.col("y.n"), percent))
     pairs = across.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
-        F.count("*").alias("shared"), F.first("x.matches").alias("matches"), first_fits.alias("fits")
+        F.count("*").alias("shared"), F.first(needed).alias("matches"), first_fits.alias("fits")
     ).filter("fits and shared >= matches")
     more = _similar(pairs.select("a", "b"), one_each, width, percent)
     components = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")

@@ -82,6 +82,12 @@ def test_components_equal_those_of_all_pairs(spark, groups, width, percent):
     assert found == {i: (len(sets[i]), top(i)) for i in sets}
 
 
+def test_small_sets_link_at_a_low_percent(spark):
+    docs = spark.createDataFrame([*enumerate(["p", "q", "r", "p q", "p q r"])], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs, width=1, percent=66).collect()}
+    assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
+
+
 def test_measures_equal_a_plain_count(spark, groups):
     found = {r.doc_id: r for r in host_rules.judge(table(spark, groups)).collect()}
     for i, text in enumerate(groups):
