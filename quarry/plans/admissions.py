@@ -13,6 +13,7 @@ from quarry.functions.parsing import is_finite
 from quarry.operators import least_squares as LS
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
+from quarry.sources.text import read_numeric_csv
 
 # Features in model order, and the label.
 FEATURES = ["gre_score", "toefl_score", "university_rating", "sop", "lor", "cgpa", "research"]
@@ -78,6 +79,11 @@ def admission_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(checked.collect(), checked.schema)
 
 
+def load_training_text(spark: SparkSession, path: str) -> DataFrame:
+    """Training rows from comma-separated text, in line order; any field that is no finite number stops the job."""
+    return read_numeric_csv(spark, path, [*FEATURES, LABEL])
+
+
 def admission_train_predict_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """Validate by ``k`` contiguous folds, refit on every row, score applicants and write the predictions.
 

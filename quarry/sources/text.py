@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions.parsing import strict_boolean, strict_int
+from quarry.functions.parsing import lenient_double, strict_boolean, strict_int
+from quarry.session import materialize
 
 
 def write_one_line_result(result: DataFrame, output_dir: str, sep: str = "\t") -> None:
@@ -114,3 +116,37 @@ def read_delimited_table(spark: SparkSession, path: str, schema: StructType, sep
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
     return lines.select(*cols)
+
+
+def read_numeric_csv(spark: SparkSession, path: str, names: Sequence[str], line_col: str = "line") -> DataFrame:
+    """Comma-separated text whose every field must be a finite number, with each row's place in the input.
+
+    ``line`` counts from zero over all data lines, files in the order of their
+    names. The first line of every file is its header and is skipped, whatever
+    it says. The load runs at once and raises ``ValueError`` if any other line,
+    an empty one included, does not hold one finite decimal number for each of
+    ``names``. So no later step can avoid the check by not using a column.
+
+    Large files are read by many tasks. Each line is written with the stretch of
+    the file that its task read and its place there; the lines before a stretch
+    come from one count per stretch.
+    """
+    fields = F.split("value", ",", -1)
+    numbers = F.transform(fields, lenient_double)
+    fine = (F.size(fields) == len(names)) & F.forall(numbers, lambda x: x.isNotNull())
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    rows = materialize(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("at"), F.when(fine, numbers).alias("numbers"), F.when(~fine, F.col("value")).alias("bad"),
+        ),
+        "numeric-lines",
+    )
+    stretches = rows.groupBy("file", "start").agg(F.min("at").alias("first"), F.count("*").alias("rows"))
+    header = F.when(F.col("start") == 0, 1).otherwise(0)
+    before = F.sum(F.col("rows") - header).over(Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1))
+    stretches = stretches.select("file", "start", "first", (F.coalesce(before, F.lit(0)) - header).alias("before"))
+    data = rows.join(stretches, ["file", "start"]).filter("start > 0 or at > first").withColumn(line_col, F.expr("before + at - first"))
+    if wrong := data.filter("bad is not null").orderBy(line_col).select("file", line_col, "bad").first():
+        raise ValueError(f"{wrong.file}: data line {wrong[line_col]} does not hold {len(names)} finite numbers: {wrong.bad[:200]!r}")
+    return data.select(line_col, *[F.col("numbers")[k].alias(name) for k, name in enumerate(names)])
