@@ -9,8 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, NumericType
+
+
+def is_ml_vector(df: DataFrame, name: str) -> bool:
+    """Whether a column holds ``pyspark.ml`` vectors, as ``VectorAssembler`` makes them."""
+    return isinstance(df.schema[name].dataType, VectorUDT)
+
+
+def as_array(df: DataFrame, name: str) -> Column:
+    """A column of ``pyspark.ml`` vectors or of arrays of numbers, as ``array<double>``; NULL stays NULL."""
+    kind, column = df.schema[name].dataType, F.col(f"`{name}`")
+    if isinstance(kind, VectorUDT):
+        return F.when(column.isNotNull(), vector_to_array(column))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return column if isinstance(kind.elementType, DoubleType) else column.cast("array<double>")
+    raise TypeError(f"column {name} must hold vectors or arrays of numbers, got {kind.simpleString()}")
 
 
 def element(v: Column, i: int) -> Column:

@@ -1,11 +1,14 @@
 """Linear regression with an intercept fitted by full-batch gradient descent, as ``pyspark.ml`` stages.
 
-``GradientDescentRegression`` is an Estimator with ``featuresCol`` (an
-``array<double>`` column), ``labelCol``, ``predictionCol``, ``maxIter``
-(default 1000) and ``stepSize`` (default 0.1), started from zero weights.
-Rows whose features are NULL, of the wrong length or non-finite, or whose
-label is missing, are skipped when fitting and scored NULL. The model adds a
-plain double prediction ``w . x + bias``.
+``GradientDescentRegression`` is an Estimator with ``featuresCol`` (vectors as
+``VectorAssembler`` makes them, or arrays of numbers), ``labelCol``,
+``predictionCol``, ``maxIter`` (default 1000) and ``stepSize`` (default 0.1),
+started from zero weights. The number of features is taken from the data unless
+``numFeatures`` is set. With ``standardization`` the steps are taken on features
+with mean 0 and standard deviation 1; the model holds the weights for features
+as they come. Rows whose features are NULL, of the wrong length or non-finite,
+or whose label is missing, are skipped when fitting and scored NULL. The model
+adds a plain double prediction ``w . x + bias``.
 
 Both stages save and load: parameters as JSON metadata, the model's weights
 and bias as one Parquet row under ``data``.
@@ -13,10 +16,12 @@ and bias as one Parquet row under ``data``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasStepSize
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasStandardization, HasStepSize
 from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsReader,
@@ -29,36 +34,32 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
-from quarry.functions.vectors import dot_literal
+from quarry.functions.vectors import as_array, dot, dot_literal, is_ml_vector
 from quarry.operators import gradient as G
+from quarry.operators.vectors import common_dimension
 
+#: Up to this many weights, a score is written out as plain arithmetic.
+UNROLLED = 64
 
-class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasStepSize):
-    numFeatures = Param(Params._dummy(), "numFeatures", "length of the feature arrays", typeConverter=TypeConverters.toInt)
+
+class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasStepSize, HasStandardization):
+    numFeatures = Param(Params._dummy(), "numFeatures", "number of features; the most frequent one of the data if not set",
+                        typeConverter=TypeConverters.toInt)
     predictionAsVector = Param(Params._dummy(), "predictionAsVector",
-                               "emit the prediction as a one-element array instead of a double",
+                               "emit the prediction as a vector of one element, of the kind of the features",
                                typeConverter=TypeConverters.toBoolean)
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(maxIter=1000, stepSize=0.1, numFeatures=3, featuresCol="features", labelCol="label",
-                         predictionCol="prediction", predictionAsVector=False)
-
-    def getNumFeatures(self) -> int:
-        return self.getOrDefault(self.numFeatures)
-
-    def _check_features(self, dataset: DataFrame) -> None:
-        field = dataset.schema[self.getFeaturesCol()]
-        if not isinstance(field.dataType, ArrayType) or not isinstance(field.dataType.elementType, DoubleType):
-            raise TypeError(f"column {field.name} must be array<double>, got {field.dataType.simpleString()}")
+        self._setDefault(maxIter=1000, stepSize=0.1, featuresCol="features", labelCol="label",
+                         predictionCol="prediction", predictionAsVector=False, standardization=False)
 
 
 class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=1000,
-                 stepSize=0.1, numFeatures=3, predictionAsVector=False):
+                 stepSize=0.1, numFeatures=None, predictionAsVector=False, standardization=False):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -78,11 +79,12 @@ class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, Def
         return self._set(predictionCol=value)
 
     def _fit(self, dataset: DataFrame) -> "GradientDescentRegressionModel":
-        self._check_features(dataset)
-        dim = self.getNumFeatures()
-        xtx, xty, m = G.statistics(dataset, self.getFeaturesCol(), self.getLabelCol(), dim)
+        rows = dataset.select(as_array(dataset, self.getFeaturesCol()).alias("features"), F.col(self.getLabelCol()).alias("label"))
+        dim = self.getOrDefault(self.numFeatures) if self.isDefined(self.numFeatures) else common_dimension(rows, "features")
+        xtx, xty, m, centre, spread = G.dense_statistics(rows, "features", "label", dim, self.getStandardization())
         w = G.descend(xtx, xty, m, self.getMaxIter(), self.getStepSize())
-        model = GradientDescentRegressionModel(weights=[float(x) for x in w[:dim]], bias=float(w[dim]))
+        weights = np.divide(w[:dim], spread, out=np.zeros(dim), where=spread > 0)
+        model = GradientDescentRegressionModel(weights=weights.tolist(), bias=float(w[dim] - weights @ centre))
         return self._copyValues(model)
 
 
@@ -101,13 +103,14 @@ class GradientDescentRegressionModel(Model, _GDParams, MLReadable, MLWritable):
     def prediction(self, features: Column) -> Column:
         """``w . x + bias`` where the features are valid, else NULL."""
         dim = len(self.weights)
-        return F.when(G.valid_features(features, dim), dot_literal(features, self.weights) + F.lit(self.bias))
+        product = dot_literal(features, self.weights) if dim <= UNROLLED else dot(features, F.lit(self.weights))
+        return F.when(G.valid_features(features, dim), product + F.lit(self.bias))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        self._check_features(dataset)
-        pred = self.prediction(F.col(self.getFeaturesCol()))
+        pred = self.prediction(as_array(dataset, self.getFeaturesCol()))
         if self.getOrDefault(self.predictionAsVector):
-            pred = F.when(pred.isNotNull(), F.array(pred))
+            one = F.array(pred)
+            pred = F.when(pred.isNotNull(), array_to_vector(one) if is_ml_vector(dataset, self.getFeaturesCol()) else one)
         return dataset.withColumn(self.getPredictionCol(), pred)
 
     def sql_body(self, arg: str = "features") -> str:

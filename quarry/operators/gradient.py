@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import all_finite, element
-from quarry.operators.least_squares import gram
+from quarry.operators.dense import gram
+from quarry.operators.least_squares import gram as column_gram
 
 
 class DivergenceError(ArithmeticError):
@@ -38,7 +39,33 @@ def extended_columns(features: str, dim: int) -> list[Column]:
 
 def statistics(df: DataFrame, features: str, label: str, dim: int):
     """``(X^T X, X^T y, m)`` of usable rows with the intercept column."""
-    return gram(usable(df, features, label, dim), extended_columns(features, dim), F.col(label))
+    return column_gram(usable(df, features, label, dim), extended_columns(features, dim), F.col(label))
+
+
+def dense_statistics(df: DataFrame, features: str, label: str, dim: int, standardize: bool = False):
+    """``(X^T X, X^T y, m, centre, spread)`` of usable rows, for vectors of any width.
+
+    With ``standardize`` they are those of features with mean 0 and population
+    standard deviation 1 over these rows; a constant feature is 0 everywhere.
+    ``centre`` and ``spread`` are what was subtracted and divided by. Sums are
+    taken around the first row, so values far from zero lose no digits.
+    """
+    rows = usable(df, features, label, dim).select(F.concat(F.col(features), F.array(F.lit(1.0), F.col(label).cast("double"))).alias("z"))
+    first = rows.first()
+    if first is None:
+        raise ValueError("gradient descent needs at least one usable row")
+    shift = np.array([*first.z[:dim], 0.0, 0.0]) if standardize else np.zeros(dim + 2)
+    sums = gram(rows, "z", shift=shift)[0]
+    m, centre, spread = int(sums[dim, dim]), np.zeros(dim), np.ones(dim)
+    if standardize:
+        mean = sums[:dim, dim] / m
+        centre, spread = shift[:dim] + mean, np.sqrt(np.maximum(np.diag(sums)[:dim] / m - mean**2, 0.0))
+        scale = np.where(spread > 0, 1 / np.where(spread > 0, spread, 1), 0.0)
+        sums[:dim] -= np.outer(mean, sums[dim])
+        sums[:dim, :dim] *= np.outer(scale, scale)
+        sums[:dim, dim + 1] *= scale
+        sums[:dim, dim] = sums[dim, :dim] = 0.0
+    return sums[: dim + 1, : dim + 1], sums[: dim + 1, dim + 1], m, centre, spread
 
 
 def descend(xtx: np.ndarray, xty: np.ndarray, m: int, steps: int, step_size: float, start=None) -> np.ndarray:

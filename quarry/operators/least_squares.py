@@ -72,16 +72,19 @@ def cross_products_table(df: DataFrame, names: Sequence[str], label: str) -> Dat
 
 
 def solve_normal_equations(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
-    """Solve ``(X^T X) w = X^T y`` after symmetric diagonal scaling; raise on a singular system."""
+    """Solve ``(X^T X) w = X^T y`` after symmetric diagonal scaling; raise on a singular system.
+
+    ``xty`` may have one column for each of many targets.
+    """
     diag = np.sqrt(np.diag(xtx))
     if xtx.size == 0 or np.any(~np.isfinite(xtx)) or np.any(diag == 0):
         raise SingularSystemError("normal equations are singular: a feature is identically zero")
     a = xtx / np.outer(diag, diag)
-    b = xty / diag
+    b = (xty.T / diag).T
     cond = np.linalg.cond(a)
     if not np.isfinite(cond) or cond > CONDITION_LIMIT:
         raise SingularSystemError(f"normal equations are singular (condition number {cond:.3g})")
-    return np.linalg.solve(a, b) / diag
+    return (np.linalg.solve(a, b).T / diag).T
 
 
 def fit(df: DataFrame, features: Sequence[str], label: str) -> np.ndarray:

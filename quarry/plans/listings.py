@@ -7,10 +7,13 @@ aside, never an error. Every row counts once per occurrence.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import lenient_double, price_reject_reason
+from quarry.models.linear_gd import GradientDescentRegression
 from quarry.operators import moments as M
 from quarry.session import materialize, work_dir
 from quarry.sources.tables import read_table
@@ -148,6 +151,35 @@ def listing_current_snapshot(spark: SparkSession, data_dir: str, table_dir: str
     return spark.read.parquet(out)
 
 
+#: What a nightly price is estimated from, besides the room type.
+PRICE_FEATURES = ["latitude", "longitude", "minimum_nights", "number_of_reviews", "reviews_per_month",
+                  "calculated_host_listings_count", "availability_365"]
+
+
+def price_pipeline(steps: int = 100, step_size: float = 0.5) -> Pipeline:
+    """Learns ``price`` from ``PRICE_FEATURES`` and one indicator for each ``room`` there is."""
+    return Pipeline(stages=[
+        StringIndexer(inputCol="room", outputCol="room_index", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCol="room_index", outputCol="room_indicators", dropLast=False),
+        VectorAssembler(inputCols=[*PRICE_FEATURES, "room_indicators"], outputCol="features", handleInvalid="keep"),
+        GradientDescentRegression(labelCol="price", maxIter=steps, stepSize=step_size, standardization=True),
+    ])
+
+
+def listing_price_model_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimates a nightly price for every current listing, those without a readable price included: ``id, price, prediction``.
+
+    The model learns from the listings with a price, is saved, and scores all of them as loaded again.
+    """
+    out = output_dir or work_dir(spark, "listing_price_model_job")
+    current = listing_current_snapshot(spark, data_dir, f"{out}/snapshot").select(
+        "id", lenient_double(F.col("price")).alias("price"), F.lower("room_type").alias("room"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) if c == "reviews_per_month" else F.col(c).cast("double").alias(c) for c in PRICE_FEATURES],
+    )
+    price_pipeline().fit(current).write().overwrite().save(f"{out}/model")
+    return PipelineModel.load(f"{out}/model").transform(current).select("id", "price", "prediction")
+
+
 # Reference SQL (DuckDB). Parsing mirrors the lenient price rule.
 _PARSED = r"""
 parsed AS (
