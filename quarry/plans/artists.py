@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 
 from quarry.operators import rankings as R
 from quarry.operators.ordering import top_k
+from quarry.operators.related import related_values
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_delimited_table
@@ -95,6 +96,15 @@ def artist_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ranked_tag_counts(counts(artists(spark, data_dir)))
 
 
+def artist_related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tag, the ten tags most often found on the same artists, relative to how common both are."""
+    tags = F.transform(F.split("tags_lastfm", ";", -1), lambda t: F.trim(t))
+    rows = artists(spark, data_dir).select(F.filter(tags, lambda t: t != "").alias("tags"))
+    return related_values(rows, "tags").select(
+        F.col("value").alias("tag"), "rank", F.col("related").alias("related_tag"), "both_rows", "similarity"
+    )
+
+
 def artist_tags_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.explode_tags(artists(spark, data_dir), "tags_lastfm", ["mbid", "artist_lastfm", "listeners_lastfm"]).select(
         "mbid", "artist_lastfm", "listeners_lastfm", F.col("position").cast("int"), "raw_tag", "tag"
@@ -177,6 +187,14 @@ def artists_ranking_job(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 # Reference SQL (DuckDB).
+ARTIST_RELATED_TAGS_SQL = """
+WITH a AS (SELECT row_number() OVER () AS id, tags_lastfm FROM artists),
+t AS (SELECT DISTINCT id, trim(unnest(string_split(tags_lastfm, ';')), ' ') AS tag FROM a),
+r AS (SELECT * FROM t WHERE tag <> ''), n AS (SELECT tag, count(*) AS n FROM r GROUP BY tag),
+b AS (SELECT x.tag, y.tag AS related_tag, count(*) AS both_rows FROM r x JOIN r y USING (id) WHERE x.tag <> y.tag GROUP BY ALL),
+s AS (SELECT b.*, both_rows / (n1.n + n2.n - both_rows) AS similarity FROM b JOIN n n1 USING (tag) JOIN n n2 ON n2.tag = related_tag)
+SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, both_rows DESC, related_tag) AS rank, related_tag, both_rows,
+       similarity FROM s QUALIFY rank <= 10"""
 _TAGS_SQL = """
 pieces AS (
     SELECT mbid, artist_lastfm, listeners_lastfm, CAST(generate_subscripts(p, 1) - 1 AS INTEGER) AS position,
