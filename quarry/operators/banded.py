@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from quarry.operators.components import connected_components
 from quarry.operators.similarity import collapse_copies, expand_pairs, flat_dot, flatten, unit_vectors
 from quarry.session import materialize
 
@@ -87,3 +88,31 @@ def banded_self_join(df: DataFrame, id_col: str, features: str, threshold: float
     rep_pairs = candidates.join(va, "_ra").join(vb, "_rb").select("_ra", "_rb", dist.alias("distance"))
     rep_pairs = rep_pairs.where(F.col("distance") < threshold)
     return expand_pairs(rep_pairs, reps, members, units, id_col, (), threshold).select(a_id, b_id, "distance")
+
+
+def banded_groups(df: DataFrame, id_col: str, features: str, threshold: float, recall: float = 0.99, seed: int = 7) -> DataFrame:
+    """``(id, group_id)`` of non-zero vectors joined by chains of pairs closer than ``threshold``; the smallest id names a group.
+
+    Groups need no list of pairs: in each bucket a vector is only compared with
+    the bucket's smallest and largest id, so a bucket costs as much as it has
+    rows, however many pairs are in it. Every link is checked with its exact
+    distance, so unconnected vectors never share a group. A pair that one
+    bucket does not link, because neither end is near enough, meets in others
+    with other ends; a group may still come out split.
+    """
+    units = materialize(unit_vectors(df, id_col, features).where(F.col("unit").isNotNull()).select(id_col, "unit"))
+    reps, members = collapse_copies(units, id_col)
+    reps = materialize(reps.select("rep", "unit"))
+    n = reps.count()
+    if n == 0:
+        return units.select(id_col, F.col(id_col).alias("group_id"))
+    dim = len(reps.first()["unit"])
+    keys = materialize(band_keys(reps, "rep", dim, *band_shape(n, threshold, recall), seed), "band-keys")
+    ends = keys.groupBy("band", "key").agg(F.min("rep").alias("_low"), F.max("rep").alias("_high")).where("_low < _high")
+    links = keys.join(ends, ["band", "key"]).select("rep", F.explode(F.array("_low", "_high")).alias("end")).where("rep <> end")
+    links = links.select(F.least("rep", "end").alias("_ra"), F.greatest("rep", "end").alias("_rb")).distinct()
+    va = flatten(reps.withColumnRenamed("rep", "_ra"), "unit", "_a", dim)
+    vb = flatten(reps.withColumnRenamed("rep", "_rb"), "unit", "_b", dim)
+    near = links.join(va, "_ra").join(vb, "_rb").where(F.lit(1.0) - flat_dot("_a", "_b", dim) < threshold)
+    groups = connected_components(near.select(F.col("_ra").alias("a"), F.col("_rb").alias("b"))).withColumnRenamed("node", "rep")
+    return members.join(groups, "rep", "left").select(id_col, F.coalesce("component", "rep").alias("group_id"))

@@ -156,18 +156,3 @@ def cross_validate_and_fit(df: DataFrame, features: Sequence[str], label: str, o
         F.count(F.lit(1)).alias("n_valid"), F.avg(F.abs(F.col(label) - pred)).alias("mae")
     ).select("fold", "n_train", "n_valid", "mae")
     return report, solve_normal_equations(total_xtx, total_xty)
-
-
-def sparse_gram(rows: DataFrame, id_col: str, index_col: str, value_col: str, label_col: str):
-    """``X^T X`` and ``X^T y`` of a long-form sparse design ``(id, index, value)`` with labels per id.
-
-    Each row pairs only with the non-zero entries of its own id, so the work is
-    the sum of squared row densities, and a partial aggregation per
-    ``(i, j)`` keeps the shuffle to at most ``d^2`` keys per task.
-    """
-    a = rows.select(id_col, F.col(index_col).alias("_i"), F.col(value_col).alias("_vi"), label_col)
-    b = rows.select(id_col, F.col(index_col).alias("_j"), F.col(value_col).alias("_vj"))
-    pairs = a.join(b, id_col).where(F.col("_i") <= F.col("_j"))
-    xtx = pairs.groupBy("_i", "_j").agg(F.sum(F.col("_vi") * F.col("_vj")).alias("v"))
-    xty = a.groupBy("_i").agg(F.sum(F.col("_vi") * F.col(label_col)).alias("v"))
-    return xtx, xty

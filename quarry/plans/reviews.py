@@ -8,16 +8,19 @@ digit runs of any script.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import unicode_tokens
 from quarry.operators import tfidf as T
-from quarry.operators.banded import banded_self_join
-from quarry.operators.least_squares import solve_normal_equations, sparse_gram
+from quarry.operators.banded import banded_groups, banded_self_join
+from quarry.operators.dense import gram
+from quarry.operators.least_squares import solve_normal_equations
 from quarry.operators.ordering import top_k_per_group
-from quarry.session import work_dir
+from quarry.session import materialize, work_dir
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_header_csv
 
@@ -190,17 +193,17 @@ SELECT tf.doc_id, tf.term, tf.tf * idf.idf AS tf_idf FROM tf JOIN idf USING (ter
 """
 
 
-def tfidf_vectors(result: T.Tfidf) -> DataFrame:
-    """``(doc_id, vector)``: each document with a vocabulary term as a dense ``array<double>`` in rank order.
+def tfidf_vectors(result: T.Tfidf, carry: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, *carry, vector)``: each document with a vocabulary term as a dense ``array<double>`` in rank order.
 
     A document gathers at most one entry per vocabulary term, so each group is
     bounded by the vocabulary size.
     """
     ranked = result.long.join(F.broadcast(result.vocab.select("term", "rank")), "term")
-    entries = ranked.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("rank", "tf_idf"))).alias("_m"))
+    entries = ranked.groupBy("doc_id", *carry).agg(F.map_from_entries(F.collect_list(F.struct("rank", "tf_idf"))).alias("_m"))
     size = F.lit(VOCAB_SIZE)
     return entries.select(
-        "doc_id",
+        "doc_id", *carry,
         F.transform(F.sequence(F.lit(1), size), lambda r: F.coalesce(F.element_at(F.col("_m"), r), F.lit(0.0))).alias("vector"),
     )
 
@@ -211,26 +214,30 @@ def review_similar_pairs(spark: SparkSession, data_dir: str, threshold: float =
     return banded_self_join(vecs, "doc_id", "vector", threshold).select("doc_id_a", "doc_id_b", "distance")
 
 
+def review_near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Groups of reviews joined by chains of near duplicates: ``review_id, group_id, group_size``; a review on its own is its own group."""
+    docs = documents(spark, data_dir)
+    vecs = tfidf_vectors(T.tfidf(docs, vocab_size=VOCAB_SIZE, passes=2))
+    groups = materialize(banded_groups(vecs, "doc_id", "vector", threshold), "review-groups")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    found = groups.join(sizes, "group_id").select("doc_id", "group_id", "group_size")
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        F.col("doc_id").alias("review_id"), F.coalesce("group_id", "doc_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+    )
+
+
 def review_rating_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-intercept least-squares weights of the star rating on the 100 TF-IDF weights.
 
-    ``X^T X`` is aggregated from the sparse long form: each document pairs
-    only its own vocabulary entries, at most 100 x 100 per document.
+    Each review is one vector, and their products are added up in Arrow batches.
     """
     result = T.tfidf(documents(spark, data_dir), vocab_size=VOCAB_SIZE, carry=["rating"], passes=3)
     vocab = result.vocab.select("rank", "term").collect()
     d = len(vocab)
-    ranked = result.long.join(F.broadcast(result.vocab.select("term", "rank")), "term").select(
-        "doc_id", (F.col("rank") - 1).alias("idx"), "tf_idf", F.col("rating").cast("double").alias("rating")
-    )
-    xtx_rows, xty_rows = sparse_gram(ranked, "doc_id", "idx", "tf_idf", "rating")
-    xtx = np.zeros((d, d))
-    for r in xtx_rows.collect():
-        xtx[r["_i"], r["_j"]] = xtx[r["_j"], r["_i"]] = r["v"]
-    xty = np.zeros(d)
-    for r in xty_rows.collect():
-        xty[r["_i"]] = r["v"]
-    w = solve_normal_equations(xtx, xty)
+    rows = tfidf_vectors(result, ["rating"]).select(F.concat("vector", F.array(F.col("rating").cast("double"))).alias("z"))
+    sums = gram(rows, "z").get(0, np.zeros((VOCAB_SIZE + 1, VOCAB_SIZE + 1)))
+    w = solve_normal_equations(sums[:d, :d], sums[:d, -1])
     terms = {r["rank"] - 1: r["term"] for r in vocab}
     return spark.createDataFrame([(terms[i], float(w[i])) for i in range(d)], "term string, weight double")
 
