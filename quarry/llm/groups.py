@@ -1,12 +1,10 @@
-"""Group totals and connected components that hold up when one group has most of the rows."""
+"""Group totals that hold up when one group has most of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
-
 #: Tasks over which the rows of one group are spread.
 SPREAD = 64
 MERGES = {"min": F.min, "max": F.max, "sum": F.sum}
@@ -24,32 +22,3 @@ def with_group(rows: DataFrame, key: str, spread_by: str, **totals: tuple[str, C
     parts = rows.groupBy(key, "_part").agg(*[MERGES[kind](value).alias(name) for name, (kind, value) in totals.items()])
     groups = parts.groupBy(key).agg(*[MERGES[kind](name).alias(name) for name, (kind, _) in totals.items()])
     return rows.join(parts.select(key, "_part").join(groups, key), [key, "_part"]).drop("_part")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node of the undirected ``edges`` (``a, b``); the smallest node names a component.
-
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours its smallest one, then every node hands its smaller neighbours
-    and itself their smallest one. Each step shortens paths, so the number of
-    steps grows with the logarithm of the longest path. Nulls and self-loops
-    are ignored. Each round is written to shared storage.
-    """
-    edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = materialize(edges, "edges"), None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = edges.select(F.col("b").alias("a"), F.col("a").alias("b")).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.filter("a <> b").distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a")
-        edges = materialize(
-            smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least")).filter("a <> b").distinct(),
-            "edges",
-        )
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

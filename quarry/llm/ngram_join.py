@@ -7,11 +7,13 @@ there; it takes a longer prefix and must share correspondingly more of it (its
 ``matches``), whichever promises the least work.
 
 Large groups of near copies would still give all their pairs. But a group only
-has to hang together: every shared shingle has a hub, and first each document is
-compared with the smallest and with the likeliest of its hubs. Documents linked
+has to hang together: every shared shingle has two hubs, chosen at random, and first
+each document is compared with the likeliest of all its hubs. Documents linked
 that way need no comparison among each other, and only pairs across components
-go through the full join. Equal sets count as one document throughout. So every
-link between components is found, and the components are exact.
+go through the full join; one of each pair is then outside the component that
+holds the shingle's smallest id, usually the large one. Equal sets count as one
+document throughout. So every link between components is found, and the
+components are exact.
 
 Full sets are large, so few documents should need theirs. A sketch of each set
 has the parity of its shingles in ``SKETCH_BITS`` classes. Two sketches differ in
@@ -29,8 +31,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bloom import KeyFilter, keys_seen
-from quarry.llm.groups import connected_components, with_group
+from quarry.llm.groups import with_group
 from quarry.llm.word_arrays import mixed, shingle_documents, words
+from quarry.operators.components import connected_components
 from quarry.session import discard, materialize
 from quarry.sources.tables import read_table
 
@@ -39,6 +42,8 @@ COMMON = 1_000_000
 #: Shingles counted together before only the repeated ones are passed on.
 COUNTED_TOGETHER = 2_000_000
 MOST_MATCHES = 3
+#: Hubs that each document is compared with at first.
+HUBS = 3
 SKETCH_BITS = 512
 
 
@@ -186,61 +191,82 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     with nothing and are their own component. Rows that repeat an id should hold
     the same text; they get the same result. Other columns are not read.
     """
-    found = materialize(prefixes(docs.select("doc_id", "text"), width, percent), "prefixes")
+    prefixed = materialize(prefixes(docs.select("doc_id", "text"), width, percent), "prefixes")
+    found = materialize(prefixed.select("doc_id", "n_shingles", "same"), "sets")
     classes = materialize(
-        found.filter("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
+        prefixed.filter("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
             F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("matches").alias("matches"),
             F.min_by("prefix", "doc_id").alias("prefix"), F.min_by("sketch", "doc_id").alias("sketch"),
         ), "set-classes",
     )
+    discard(prefixed)
     entries = classes.select("doc_id", "n", "matches", F.posexplode("prefix").alias("at", "shingle"))
     entries = entries.filter(keys_seen(entries.select("shingle"), times=2)("shingle"))
     # What two documents can have in common from a shared shingle on.
     entries = materialize(entries.withColumn("rest", F.col("n") - F.col("at")), "prefix-entries")
-    hubs = with_group(entries, "shingle", "doc_id", hub=("min", F.struct("n", "doc_id", "at")), entries=("sum", F.lit(1)))
-    hubs = materialize(hubs.filter("entries > 1"), "hubs")
+    sketches = materialize(classes.select("doc_id", "sketch"), "sketches")
+    discard(classes)
     one_each = docs.select("doc_id", "text").filter("doc_id is not null")
 
-    def fits(n: str, rest: str, other_n: str, other_rest: str) -> Column:
-        return F.least(rest, other_rest) >= _least_overlap(F.col(n), F.col(other_n), percent)
-
-    to_hub = hubs.select("doc_id", "n", "rest", F.col("hub.doc_id").alias("b"), F.col("hub.n").alias("bn"), (F.col("hub.n") - F.col("hub.at")).alias("brest"))
-    to_hub = to_hub.filter("doc_id <> b").filter(fits("n", "rest", "bn", "brest")).select(F.col("doc_id").alias("a"), "b", "n", "bn").distinct()
-    sketches = classes.select("doc_id", "sketch")
-    to_hub = to_hub.join(sketches.toDF("a", "of_a"), "a").join(sketches.toDF("b", "of_b"), "b").withColumn("apart", _sketch_difference("of_a", "of_b"))
-    to_hub = to_hub.filter(F.col("apart") <= _most_difference(F.col("n"), F.col("bn"), percent)).groupBy("a").agg(
-        F.array_distinct(F.array(F.min(F.struct("bn", "b"))["b"], F.min(F.struct("apart", "b"))["b"])).alias("hubs")
-    )
-    links = _similar(to_hub.select("a", F.explode("hubs").alias("b")), one_each, width, percent)
+    links = _similar(_to_hubs(entries, sketches, percent), one_each, width, percent)
     members = materialize(connected_components(links), "hub-components")
-
-    placed = hubs.drop("hub", "entries").join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = entries.join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    discard(entries, members)
     open_ = with_group(placed, "shingle", "doc_id", low=("min", F.col("component")), high=("max", F.col("component")))
-    open_ = materialize(open_.filter("low < high").drop("low", "high").join(sketches, "doc_id"), "open-entries")
-    x, y = open_.alias("x"), open_.alias("y")
-    larger = F.struct("x.n", "x.doc_id") > F.struct("y.n", "y.doc_id")
-    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & larger
-                    & (100 * F.col("y.n") >= percent * F.col("x.n"))
-                    & (_sketch_difference("x.sketch", "y.sketch") <= _most_difference(F.col("x.n"), F.col("y.n"), percent))
-                    & (F.col("x.at") < F.col("x.n") + F.col("x.matches") - F.ceil(percent * F.col("x.n") / 100.0 - 1e-9))
-                    & (F.col("y.at") < F.col("y.n") + F.col("x.matches") - _least_overlap(F.col("y.n"), F.col("y.n"), percent)))
-    first_fits = F.max(fits("x.n", "x.rest", "y.n", "y.rest"))
-    # Small sets may be similar with fewer common shingles than the prefix asks for.
-    needed = F.least("x.matches", _least_overlap(F.col("x.n"), F.col("y.n"), percent))
-    pairs = across.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
-        F.count("*").alias("shared"), F.first(needed).alias("matches"), first_fits.alias("fits")
-    ).filter("fits and shared >= matches")
-    more = _similar(pairs.select("a", "b"), one_each, width, percent)
+    open_ = materialize(open_.filter("low < high").join(sketches, "doc_id"), "open-entries")
+    discard(placed, sketches)
+    more = _similar(_across(open_, percent), one_each, width, percent)
     components = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")
     # Only the first document of each set has a component here; the others get it as the smallest id of their set.
-    rows = materialize(found.drop("prefix", "matches", "sketch").join(components, "doc_id", "left"), "named-sets")
+    rows = materialize(found.join(components, "doc_id", "left"), "named-sets")
+    discard(open_, links, more, found)
     smallest = with_group(rows.filter("n_shingles > 0"), "same", "doc_id", component_id=("min", F.coalesce("component", "doc_id")))
     return smallest.select("doc_id", "n_shingles", "component_id").union(
         rows.filter("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")
     )
 
 
+def _fits(n: str, rest: str, other_n: str, other_rest: str, percent: int) -> Column:
+    """Whether two sets can still have enough in common from a shared shingle on."""
+    return F.least(rest, other_rest) >= _least_overlap(F.col(n), F.col(other_n), percent)
+
+
+def _to_hubs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a, b``) of each document and the ``HUBS`` likeliest hubs of its shingles."""
+    one = F.struct(F.xxhash64("doc_id", "shingle").alias("draw"), F.col("doc_id").alias("b"), F.col("n").alias("bn"), F.col("rest").alias("brest"))
+    hubs = with_group(entries, "shingle", "doc_id", first=("min", one), last=("max", one))
+    pairs = hubs.select("doc_id", "n", "rest", F.explode(F.array("first", "last")).alias("hub")).select("doc_id", "n", "rest", "hub.*")
+    pairs = pairs.filter("doc_id <> b").filter(_fits("n", "rest", "bn", "brest", percent)).select(F.col("doc_id").alias("a"), "b", "n", "bn").distinct()
+    pairs = pairs.join(sketches.toDF("a", "of_a"), "a").join(sketches.toDF("b", "of_b"), "b").withColumn("apart", _sketch_difference("of_a", "of_b"))
+    pairs = pairs.filter(F.col("apart") <= _most_difference(F.col("n"), F.col("bn"), percent))
+    likeliest = F.slice(F.array_sort(F.collect_set(F.struct("apart", "b"))), 1, HUBS)
+    return pairs.groupBy("a").agg(likeliest.alias("hubs")).select("a", F.explode("hubs.b").alias("b"))
+
+
+def _across(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a, b``) of documents in different components that share enough of their prefixes."""
+    x, y = entries.filter("component > low").alias("x"), entries.alias("y")
+    first = F.struct("x.n", "x.doc_id") > F.struct("y.n", "y.doc_id")
+
+    def of(name: str, larger: bool) -> Column:
+        """A column of the larger or the smaller set of a pair."""
+        return F.when(first, F.col(f"x.{name}" if larger else f"y.{name}")).otherwise(F.col(f"y.{name}" if larger else f"x.{name}"))
+
+    n, small, matches = F.greatest("x.n", "y.n"), F.least("x.n", "y.n"), of("matches", True)
+    # A pair with both outside the first component is taken from its larger set.
+    joined = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                    & (first | (F.col("y.component") == F.col("y.low"))) & (100 * small >= percent * n)
+                    & (_sketch_difference("x.sketch", "y.sketch") <= _most_difference(n, small, percent))
+                    & (of("at", True) < n + matches - F.ceil(percent * n / 100.0 - 1e-9))
+                    & (of("at", False) < small + matches - _least_overlap(small, small, percent)))
+    # Small sets may be similar with fewer common shingles than the prefix asks for.
+    needed = F.least(matches, _least_overlap(n, small, percent))
+    return joined.groupBy(of("doc_id", True).alias("a"), of("doc_id", False).alias("b")).agg(
+        F.count("*").alias("shared"), F.first(needed).alias("matches"), F.max(_fits("x.n", "x.rest", "y.n", "y.rest", percent)).alias("fits")
+    ).filter("fits and shared >= matches").select("a", "b")
+
+
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the document that names its component; same columns. Documents without words stay."""
     others = near_duplicates(docs, width, percent).filter("doc_id <> component_id").select("doc_id").distinct()

@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from quarry.llm import archives, groups, main_text, url_rules
+from quarry.llm import archives, main_text, url_rules
+from quarry.operators.components import connected_components
 
 RUNNING = "The cat sat on the mat and it was a long day for all of them, so that they were not able to go home."
 
@@ -79,6 +80,6 @@ def test_aliases_follow_a_blocked_page_unless_one_is_allowed(spark):
 
 def test_components_of_long_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
-    found = {r.node: r.component for r in groups.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
-    assert groups.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
