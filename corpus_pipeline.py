@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that it
 keeps, with the columns of ``documents``; the last returns what was encoded.
 ``run`` writes the result of each stage as Parquet and reads it for the next,
-so a stage's work is done once and survives lost executors.
+so a stage's work is done once and survives lost executors. What a stage has
+read is deleted once its own result is written; the tables stay.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import exact_dedup, mixing, ngram_join, tokenizing, toxicity
-from quarry.session import materialize
+from quarry.session import discard, materialize
 from quarry.sources.tables import read_table
 
 
@@ -53,5 +54,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over ``documents``."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        kept = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        discard(docs)
+        docs = kept
     return docs
