@@ -18,7 +18,8 @@ components are exact.
 Full sets are large, so few documents should need theirs. A sketch of each set
 has the parity of its shingles in ``SKETCH_BITS`` classes. Two sketches differ in
 at most as many bits as the sets differ in shingles, so pairs whose sketches
-differ in more than similar sets can are left out before verification.
+differ in more than similar sets can are left out before verification. Shingles
+carry a sketch folded to half its size, which leaves out most pairs at once.
 """
 
 from __future__ import annotations
@@ -143,12 +144,18 @@ def _least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / F.lit(100.0 + percent) - 1e-9)
 
 
-def _sketch_difference(a: str, b: str) -> Column:
+def _sketch_difference(a: str, b: str, bits: int = SKETCH_BITS) -> Column:
     """Bits in which two sketches differ."""
-    parts = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)]
+    parts = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(bits // 64)]
     return sum(parts[1:], parts[0])
 
 
+def _folded(sketch: str) -> Column:
+    """A sketch of half the size, with the parities of twice as large classes."""
+    half = SKETCH_BITS // 128
+    return F.array(*[F.get(sketch, F.lit(i)).bitwiseXOR(F.get(sketch, F.lit(i + half))) for i in range(half)])
+
+
 def _most_difference(a: Column, b: Column, percent: int) -> Column:
     """Shingles that only one of two similar sets of these sizes can have."""
     return a + b - 2 * _least_overlap(a, b, percent)
@@ -200,7 +207,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         ), "set-classes",
     )
     discard(prefixed)
-    entries = classes.select("doc_id", "n", "matches", F.posexplode("prefix").alias("at", "shingle"))
+    entries = classes.select("doc_id", "n", "matches", _folded("sketch").alias("fold"), "prefix")
+    entries = entries.select("doc_id", "n", "matches", "fold", F.posexplode("prefix").alias("at", "shingle"))
     entries = entries.filter(keys_seen(entries.select("shingle"), times=2)("shingle"))
     # What two documents can have in common from a shared shingle on.
     entries = materialize(entries.withColumn("rest", F.col("n") - F.col("at")), "prefix-entries")
@@ -214,13 +222,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed")
     discard(entries, members)
     open_ = with_group(placed, "shingle", "doc_id", low=("min", F.col("component")), high=("max", F.col("component")))
-    open_ = materialize(open_.filter("low < high").join(sketches, "doc_id"), "open-entries")
-    discard(placed, sketches)
-    more = _similar(_across(open_, percent), one_each, width, percent)
+    open_ = materialize(open_.filter("low < high"), "open-entries")
+    discard(placed)
+    more = _similar(_across(open_, sketches, percent), one_each, width, percent)
     components = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")
     # Only the first document of each set has a component here; the others get it as the smallest id of their set.
     rows = materialize(found.join(components, "doc_id", "left"), "named-sets")
-    discard(open_, links, more, found)
+    discard(open_, sketches, links, more, found)
     smallest = with_group(rows.filter("n_shingles > 0"), "same", "doc_id", component_id=("min", F.coalesce("component", "doc_id")))
     return smallest.select("doc_id", "n_shingles", "component_id").union(
         rows.filter("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")
@@ -234,17 +242,23 @@ def _fits(n: str, rest: str, other_n: str, other_rest: str, percent: int) -> Col
 
 def _to_hubs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a, b``) of each document and the ``HUBS`` likeliest hubs of its shingles."""
-    one = F.struct(F.xxhash64("doc_id", "shingle").alias("draw"), F.col("doc_id").alias("b"), F.col("n").alias("bn"), F.col("rest").alias("brest"))
+    one = F.struct(F.xxhash64("doc_id", "shingle").alias("draw"), F.col("doc_id").alias("b"), F.col("n").alias("bn"), F.col("rest").alias("brest"), F.col("fold").alias("bfold"))
     hubs = with_group(entries, "shingle", "doc_id", first=("min", one), last=("max", one))
-    pairs = hubs.select("doc_id", "n", "rest", F.explode(F.array("first", "last")).alias("hub")).select("doc_id", "n", "rest", "hub.*")
-    pairs = pairs.filter("doc_id <> b").filter(_fits("n", "rest", "bn", "brest", percent)).select(F.col("doc_id").alias("a"), "b", "n", "bn").distinct()
-    pairs = pairs.join(sketches.toDF("a", "of_a"), "a").join(sketches.toDF("b", "of_b"), "b").withColumn("apart", _sketch_difference("of_a", "of_b"))
-    pairs = pairs.filter(F.col("apart") <= _most_difference(F.col("n"), F.col("bn"), percent))
+    pairs = hubs.select("doc_id", "n", "rest", "fold", F.explode(F.array("first", "last")).alias("hub")).select("doc_id", "n", "rest", "fold", "hub.*")
+    near = _sketch_difference("fold", "bfold", SKETCH_BITS // 2) <= _most_difference(F.col("n"), F.col("bn"), percent)
+    pairs = pairs.filter("doc_id <> b").filter(_fits("n", "rest", "bn", "brest", percent)).filter(near)
+    pairs = _close(pairs.select(F.col("doc_id").alias("a"), "b", "n", F.col("bn").alias("other")).distinct(), sketches, percent)
     likeliest = F.slice(F.array_sort(F.collect_set(F.struct("apart", "b"))), 1, HUBS)
     return pairs.groupBy("a").agg(likeliest.alias("hubs")).select("a", F.explode("hubs.b").alias("b"))
 
 
-def _across(entries: DataFrame, percent: int) -> DataFrame:
+def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b`` of sizes ``n, other``) that their whole sketches leave, with the bits ``apart``."""
+    pairs = pairs.join(sketches.toDF("a", "of_a"), "a").join(sketches.toDF("b", "of_b"), "b").withColumn("apart", _sketch_difference("of_a", "of_b"))
+    return pairs.filter(F.col("apart") <= _most_difference(F.col("n"), F.col("other"), percent)).drop("of_a", "of_b")
+
+
+def _across(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a, b``) of documents in different components that share enough of their prefixes."""
     x, y = entries.filter("component > low").alias("x"), entries.alias("y")
     first = F.struct("x.n", "x.doc_id") > F.struct("y.n", "y.doc_id")
@@ -257,14 +271,15 @@ def _across(entries: DataFrame, percent: int) -> DataFrame:
     # A pair with both outside the first component is taken from its larger set.
     joined = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                     & (first | (F.col("y.component") == F.col("y.low"))) & (100 * small >= percent * n)
-                    & (_sketch_difference("x.sketch", "y.sketch") <= _most_difference(n, small, percent))
+                    & (_sketch_difference("x.fold", "y.fold", SKETCH_BITS // 2) <= _most_difference(n, small, percent))
                     & (of("at", True) < n + matches - F.ceil(percent * n / 100.0 - 1e-9))
                     & (of("at", False) < small + matches - _least_overlap(small, small, percent)))
     # Small sets may be similar with fewer common shingles than the prefix asks for.
     needed = F.least(matches, _least_overlap(n, small, percent))
-    return joined.groupBy(of("doc_id", True).alias("a"), of("doc_id", False).alias("b")).agg(
-        F.count("*").alias("shared"), F.first(needed).alias("matches"), F.max(_fits("x.n", "x.rest", "y.n", "y.rest", percent)).alias("fits")
-    ).filter("fits and shared >= matches").select("a", "b")
+    pairs = joined.groupBy(of("doc_id", True).alias("a"), of("doc_id", False).alias("b")).agg(
+        F.max(n).alias("n"), F.max(small).alias("other"), F.count("*").alias("shared"), F.first(needed).alias("matches"), F.max(_fits("x.n", "x.rest", "y.n", "y.rest", percent)).alias("fits")
+    ).filter("fits and shared >= matches")
+    return _close(pairs.select("a", "b", "n", "other"), sketches, percent).select("a", "b")
 
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
