@@ -3,15 +3,18 @@
 First pass: every block is judged by its length, by how much of it is links and
 by how many of its words are stop words. Long running text is good, lists of
 links are bad. What stands in menus, footers, adverts and the like is bad by
-its place. Second pass: blocks too short to tell, such as headings or one-word
-paragraphs, take the label of the nearest decided block around them.
+its place, unless that place holds most of what the page says: frameworks put
+whole pages into a form, and layouts are named after the sidebar they lack.
+Second pass: blocks too short to tell, such as headings or one-word paragraphs,
+take the label of the nearest decided block around them.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -49,6 +52,9 @@ OUTSIDE_WORDS = frozenset(
     "footer gdpr header masthead menu nav navbar navigation newsletter notice pagination popup promo promoted recommended related search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these, words that also name the layout around an article, and words for what readers write.
+LAYOUT_WORDS = frozenset("banner footer header masthead menu nav navbar navigation search share sharing sidebar social toolbar widget".split())
+COMMENT_WORDS = frozenset("comment comments disqus".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 STOP_WORDS = frozenset(
     "a about after all an and are as at be been but by can for from had has have he her his i if in into is it its more no not of on one or "
@@ -72,6 +78,8 @@ class Block:
     #: 0 outside articles, else the number of the article; and whether the block stands in a part around it.
     article: int
     outside: bool
+    #: Where the tag of that part is, if the part may turn out to hold the article; else -1.
+    part: int = -1
 
     def linking(self) -> bool:
         return self.linked > LINKED * len(self.text)
@@ -121,16 +129,20 @@ class Hidden:
         return block.start() if block else len(self.page)
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """The blocks of text in a page, in order. Tags that are never closed end with the page or where an article begins."""
+def blocks(page: str, kept: Container[int] = ()) -> Iterator[Block]:
+    """The blocks of text in a page, in order. Tags that are never closed end with the page or where an article begins.
+
+    ``kept`` has the places of tags that do not begin a part around the article, whatever they are.
+    """
     parts: list[str] = []
     linked, in_link, article, articles, inside, skipping, depth, at = 0, False, 0, 0, 0, "", 0, 0
+    why, part = "", -1
 
     def block() -> Iterator[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield Block(text, linked, article, bool(skipping))
+            yield Block(text, linked, article, bool(skipping), part if skipping and why == "layout" else -1)
         parts.clear()
         linked = 0
 
@@ -157,29 +169,47 @@ def blocks(page: str) -> Iterator[Block]:
                 inside = max(0, inside - 1)
                 article = article if inside else 0
             else:
-                inside, skipping = inside + 1, "" if skipping not in ("aside", "form") else skipping
+                inside, skipping = inside + 1, "" if skipping != "aside" and why != "comments" else skipping
                 if inside == 1:
                     article = articles = articles + 1
         if skipping:
             if name == skipping:
                 depth += -1 if closing else 1
                 skipping = skipping if depth else ""
-        elif not closing and name not in VOID and name not in ARTICLE and _outside(name, tag[4], article):
-            skipping, depth = name, 1
+        elif not closing and name not in VOID and name not in ARTICLE and tag.start() not in kept and (why := _outside(name, tag[4], article)):
+            skipping, depth, part = name, 1, tag.start()
     parts.append(page[at:])
     yield from block()
 
 
-def _outside(name: str, attributes: str, article: int) -> bool:
-    """Whether an element holds a part around the article. An article's own header has its title."""
+def _outside(name: str, attributes: str, article: int) -> str:
+    """Why an element holds a part around the article: "comments", "layout" if that may be wrong, "other", or "" if it does not.
+
+    An article's own header has its title.
+    """
     if name in OUTSIDE and not (name == "header" and article):
-        return True
+        return "layout" if name == "form" else "other"
     if "=" not in attributes or name in ("body", "html"):
-        return False
+        return ""
     words: set[str] = set()
     for found in ATTRIBUTE.finditer(attributes):
         words.update(re.split(r"[^a-z0-9]+", (found[2] or found[3] or found[4] or "").lower()))
-    return not OUTSIDE_WORDS.isdisjoint(words - {"header"} if article else words)
+    words = OUTSIDE_WORDS & (words - {"header"} if article else words)
+    return "" if not words else "comments" if words & COMMENT_WORDS else "layout" if words <= LAYOUT_WORDS else "other"
+
+
+def page_blocks(page: str) -> list[Block]:
+    """The blocks of a page, after parts that hold most of its text have been taken for what they are."""
+    kept: set[int] = set()
+    while True:
+        found, sizes = [*blocks(page, kept)], Counter()
+        for b in found:
+            if not b.linking() and (b.part >= 0 or not b.outside):
+                sizes[b.part] += len(b.text)
+        largest = max(sizes, key=sizes.__getitem__, default=-1)
+        if largest < 0 or 2 * sizes[largest] <= sizes.total():
+            return found
+        kept.add(largest)
 
 
 def main_text(page: str) -> str:
@@ -187,8 +217,9 @@ def main_text(page: str) -> str:
 
     A short block in an article looks at the blocks of this article only, and is
     good if none of them is decided. Of two equally near neighbours a good one counts.
+    Where a page has no good block at all, all that could not be told are its text.
     """
-    found = [*blocks(page)]
+    found = page_blocks(page)
     known = known_language(found)
     labels = [b.good(known) for b in found]
     inside: dict[int, list[int]] = {}
@@ -198,7 +229,8 @@ def main_text(page: str) -> str:
     for places in inside.values():
         for i, label in zip(places, inherited([labels[i] for i in places], otherwise=True), strict=True):
             labels[i] = label
-    return "\n\n".join(b.text for b, good in zip(found, inherited(labels, otherwise=False), strict=True) if good)
+    final = inherited(labels, otherwise=False) if any(labels) else [label is None for label in labels]
+    return "\n\n".join(b.text for b, good in zip(found, final, strict=True) if good)
 
 
 def inherited(labels: list[bool | None], otherwise: bool) -> list[bool]:

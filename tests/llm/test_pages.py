@@ -36,6 +36,28 @@ def test_text_in_a_language_without_known_stop_words_is_kept():
     assert main_text.main_text(f"<body>{menu}<div><p>{text}</p><p>{text}</p></div>{menu}") == f"{text}\n\n{text}"
 
 
+def test_a_part_with_most_of_the_text_is_the_article():
+    body = f"<nav><a href=/>Home</a></nav><h1>Title</h1><p>{RUNNING}</p><p>{RUNNING}</p><div class=sidebar><p>{RUNNING}</p></div><footer>All rights</footer>"
+    want = f"Title\n\n{RUNNING}\n\n{RUNNING}"
+    assert main_text.main_text(f"<body><form id=aspnet action=/><input name=q><select><option>x</select>{body}</form>") == want
+    assert main_text.main_text(f"<form><nav>x</nav><article><h1>Title</h1><p>{RUNNING}</p><p>{RUNNING}</p></article></form>") == want
+    for name in ("content no-sidebar", "with-header"):
+        assert main_text.main_text(f"<div class='{name}'>{body}</div>") == want
+    assert main_text.main_text(f"<div class=ads>{body}</div><p>Short.</p>") == "Short."
+
+
+def test_comments_stay_outside_also_as_articles():
+    comments = f"<section id=comments><article><p>{RUNNING}</p></article><article><p>{RUNNING}</p></article></section>"
+    assert main_text.main_text(f"<article><h1>Title</h1><p>{RUNNING}</p></article>{comments}") == f"Title\n\n{RUNNING}"
+    assert main_text.main_text(f"<h1>Title</h1><p>{RUNNING}</p>{comments}") == f"Title\n\n{RUNNING}"
+
+
+def test_pages_of_short_blocks_keep_them():
+    menu = "<ul><li><a href=/>首页</a></li><li><a href=/n>新闻</a></li></ul>"
+    assert main_text.main_text(f"<body>{menu}<p>今天天气很好。</p><p>我们去公园散步。</p>{menu}") == "今天天气很好。\n\n我们去公园散步。"
+    assert main_text.main_text(f"<nav>x</nav><h1>News</h1><p>It rained.</p><footer>y</footer>") == "News\n\nIt rained."
+
+
 def test_null_pages_have_no_text(spark):
     pages = spark.createDataFrame([(1, None, None), (1, None, None), (None, "u", f"<p>{RUNNING}")], "page_id long, url string, html string")
     found = main_text.extract(pages.withColumn("text", F.lit(1))).collect()
@@ -69,12 +91,14 @@ def test_aliases_follow_a_blocked_page_unless_one_is_allowed(spark):
         (1, "http://A.net/x#t", '<link rel="canonical" href="http://b.com/de/1">'),
         (2, "http://c.net/", "<META http-equiv=refresh content='0; url=http://b.com/de/2'>"),
         (3, "http://b.com/de/2", "<link href=/fr/ rel=canonical>"), (4, None, None), (5, "x", ""), (6, "https://m.example.org/es/?q", ""),
+        (7, "x#y://example.org/es/1", ""),
     ], "page_id long, url string, html string")
     rules = spark.createDataFrame([*url_rules.RULES], "host string, path string, verdict string")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()}
     assert found == {
         1: ("a.net", "/x", None, "block"), 2: ("c.net", "/", None, "allow"), 3: ("b.com", "/de/2", "com/de/", "block"),
         4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("m.example.org", "/es/", "example.org/es/", "block"),
+        7: ("example.org", "/es/1", "example.org/es/", "block"),
     }
 
 
