@@ -38,8 +38,8 @@ def url_parts(url: Column) -> dict[str, Column]:
 
 
 def resource(url: Column) -> Column:
-    """A URL without its fragment, which never reaches the server."""
-    return F.regexp_replace(url, r"(?s)#.*$", "")
+    """A URL without its fragment, which never reaches the server and can only follow the host."""
+    return F.regexp_replace(url, r"(?s)^(.*?://[^#]*)#.*$", "$1")
 
 
 def links(pages: DataFrame) -> DataFrame:
