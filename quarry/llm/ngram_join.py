@@ -7,8 +7,8 @@ there; it takes a longer prefix and must share correspondingly more of it (its
 ``matches``), whichever promises the least work.
 
 Large groups of near copies would still give all their pairs. But a group only
-has to hang together: every shared shingle has two hubs, chosen at random, and first
-each document is compared with the likeliest of all its hubs. Documents linked
+has to hang together: for every shared shingle, a document has a few hubs, chosen at
+random, and first it is compared with the likeliest of all its hubs. Documents linked
 that way need no comparison among each other, and only pairs across components
 go through the full join; one of each pair is then outside the component that
 holds the shingle's smallest id, usually the large one. Equal sets count as one
@@ -25,6 +25,7 @@ carry a sketch folded to half its size, which leaves out most pairs at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +44,13 @@ COMMON = 1_000_000
 #: Shingles counted together before only the repeated ones are passed on.
 COUNTED_TOGETHER = 2_000_000
 MOST_MATCHES = 3
-#: Hubs that each document is compared with at first.
-HUBS = 3
 SKETCH_BITS = 512
+#: Hubs that each document is compared with at first.
+HUBS = 6
+#: Entries before its own, of the same shingle, among which a document finds hubs.
+NEIGHBOURS = 16
+#: Columns of a sketch of half the size.
+FOLD = [f"fold_{i}" for i in range(SKETCH_BITS // 128)]
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -144,16 +149,15 @@ def _least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / F.lit(100.0 + percent) - 1e-9)
 
 
-def _sketch_difference(a: str, b: str, bits: int = SKETCH_BITS) -> Column:
+def _sketch_difference(a: str, b: str) -> Column:
     """Bits in which two sketches differ."""
-    parts = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(bits // 64)]
+    parts = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)]
     return sum(parts[1:], parts[0])
 
 
-def _folded(sketch: str) -> Column:
+def _folded(sketch: str) -> list[Column]:
     """A sketch of half the size, with the parities of twice as large classes."""
-    half = SKETCH_BITS // 128
-    return F.array(*[F.get(sketch, F.lit(i)).bitwiseXOR(F.get(sketch, F.lit(i + half))) for i in range(half)])
+    return [F.get(sketch, F.lit(i)).bitwiseXOR(F.get(sketch, F.lit(i + len(FOLD)))).alias(name) for i, name in enumerate(FOLD)]
 
 
 def _most_difference(a: Column, b: Column, percent: int) -> Column:
@@ -207,8 +211,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         ), "set-classes",
     )
     discard(prefixed)
-    entries = classes.select("doc_id", "n", "matches", _folded("sketch").alias("fold"), "prefix")
-    entries = entries.select("doc_id", "n", "matches", "fold", F.posexplode("prefix").alias("at", "shingle"))
+    entries = classes.select("doc_id", "n", "matches", *_folded("sketch"), "prefix")
+    entries = entries.select("doc_id", "n", "matches", *FOLD, F.posexplode("prefix").alias("at", "shingle"))
     entries = entries.filter(keys_seen(entries.select("shingle"), times=2)("shingle"))
     # What two documents can have in common from a shared shingle on.
     entries = materialize(entries.withColumn("rest", F.col("n") - F.col("at")), "prefix-entries")
@@ -221,8 +225,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = entries.join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed")
     discard(entries, members)
-    open_ = with_group(placed, "shingle", "doc_id", low=("min", F.col("component")), high=("max", F.col("component")))
-    open_ = materialize(open_.filter("low < high"), "open-entries")
+    ends = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    open_ = materialize(placed.join(ends.drop("high"), "shingle"), "open-entries")
     discard(placed)
     more = _similar(_across(open_, sketches, percent), one_each, width, percent)
     components = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")
@@ -240,14 +244,37 @@ def _fits(n: str, rest: str, other_n: str, other_rest: str, percent: int) -> Col
     return F.least(rest, other_rest) >= _least_overlap(F.col(n), F.col(other_n), percent)
 
 
+def _meet(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares each entry with the first one of its shingle and with those just before it; gives the pairs that may be similar."""
+    held = np.zeros((3 + 1 + len(FOLD), 0), np.int64)
+    for batch in batches:
+        new_from = held.shape[1]
+        rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        if rows.shape[1] == new_from:
+            continue
+        at = np.arange(rows.shape[1])
+        begins = np.diff(rows[0], prepend=rows[0][0]) != 0
+        start = np.maximum.accumulate(np.where(begins, at, 0))
+        one = np.tile(at[new_from:], NEIGHBOURS + 1)
+        other = np.concatenate([start[new_from:], *[np.maximum(at - k, start)[new_from:] for k in range(1, NEIGHBOURS + 1)]])
+        (_, a, n, rest), (_, b, m, other_rest) = rows[:4, one], rows[:4, other]
+        least = np.ceil(percent * (n + m) / (100.0 + percent) - 1e-9).astype(np.int64)
+        apart = np.bitwise_count(rows[4:, one] ^ rows[4:, other]).sum(0, dtype=np.int64)
+        near = (a != b) & (np.minimum(rest, other_rest) >= least) & (apart <= n + m - 2 * least)
+        yield pa.RecordBatch.from_arrays([pa.array(c[near]) for c in (a, b, n, m)], ["a", "b", "n", "other"])
+        held = rows[:, sorted({int(start[-1]), *range(max(int(start[-1]), len(at) - NEIGHBOURS), len(at))})]
+
+
 def _to_hubs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a, b``) of each document and the ``HUBS`` likeliest hubs of its shingles."""
-    one = F.struct(F.xxhash64("doc_id", "shingle").alias("draw"), F.col("doc_id").alias("b"), F.col("n").alias("bn"), F.col("rest").alias("brest"), F.col("fold").alias("bfold"))
-    hubs = with_group(entries, "shingle", "doc_id", first=("min", one), last=("max", one))
-    pairs = hubs.select("doc_id", "n", "rest", "fold", F.explode(F.array("first", "last")).alias("hub")).select("doc_id", "n", "rest", "fold", "hub.*")
-    near = _sketch_difference("fold", "bfold", SKETCH_BITS // 2) <= _most_difference(F.col("n"), F.col("bn"), percent)
-    pairs = pairs.filter("doc_id <> b").filter(_fits("n", "rest", "bn", "brest", percent)).filter(near)
-    pairs = _close(pairs.select(F.col("doc_id").alias("a"), "b", "n", F.col("bn").alias("other")).distinct(), sketches, percent)
+    """Pairs (``a, b``) of each document and the ``HUBS`` likeliest hubs of its shingles.
+
+    The entries of a shingle are dealt in a random order by ranges, so a frequent
+    one is spread over tasks, and each stretch has a first entry of its own.
+    """
+    drawn = entries.select("shingle", F.xxhash64("doc_id", "shingle").alias("draw"), "doc_id", "n", "rest", *FOLD)
+    ranged = drawn.repartitionByRange("shingle", "draw").sortWithinPartitions("shingle", "draw").drop("draw")
+    pairs = ranged.mapInArrow(partial(_meet, percent), "a long, b long, n long, other long").distinct()
+    pairs = _close(pairs, sketches, percent)
     likeliest = F.slice(F.array_sort(F.collect_set(F.struct("apart", "b"))), 1, HUBS)
     return pairs.groupBy("a").agg(likeliest.alias("hubs")).select("a", F.explode("hubs.b").alias("b"))
 
@@ -268,10 +295,11 @@ def _across(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
         return F.when(first, F.col(f"x.{name}" if larger else f"y.{name}")).otherwise(F.col(f"y.{name}" if larger else f"x.{name}"))
 
     n, small, matches = F.greatest("x.n", "y.n"), F.least("x.n", "y.n"), of("matches", True)
+    apart = sum(F.bit_count(F.col(f"x.{f}").bitwiseXOR(F.col(f"y.{f}"))) for f in FOLD)
     # A pair with both outside the first component is taken from its larger set.
     joined = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                     & (first | (F.col("y.component") == F.col("y.low"))) & (100 * small >= percent * n)
-                    & (_sketch_difference("x.fold", "y.fold", SKETCH_BITS // 2) <= _most_difference(n, small, percent))
+                    & (apart <= _most_difference(n, small, percent))
                     & (of("at", True) < n + matches - F.ceil(percent * n / 100.0 - 1e-9))
                     & (of("at", False) < small + matches - _least_overlap(small, small, percent)))
     # Small sets may be similar with fewer common shingles than the prefix asks for.
