@@ -215,6 +215,9 @@ FROM p WHERE value IS NULL"""
 LISTING_PRICE_MOMENTS_BY_GROUP_SQL = "WITH" + _PARSED + """
 SELECT neighbourhood_group, room_type, count(value) AS n, avg(value) AS mean, var_samp(value) AS variance
 FROM p WHERE value IS NOT NULL GROUP BY neighbourhood_group, room_type"""
+LISTING_PRICE_MOMENTS_BY_NEIGHBOURHOOD_SQL = "WITH" + _PARSED + """
+SELECT neighbourhood, count(value) AS n, avg(value) AS mean, var_samp(value) AS variance
+FROM p WHERE value IS NOT NULL GROUP BY neighbourhood"""
 LISTING_PRICE_MOMENTS_BY_HOST_SQL = "WITH" + _PARSED + """
 SELECT host_id, count(value) AS n, avg(value) AS mean, var_samp(value) AS variance, count(DISTINCT id) AS listings
 FROM p GROUP BY host_id HAVING count(value) > 0"""

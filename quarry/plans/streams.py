@@ -65,6 +65,14 @@ def listing_price_moments_stream(spark: SparkSession, data_dir: str) -> DataFram
     return S.price_moments_result(spark, sink)
 
 
+def listing_price_moments_by_neighbourhood_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price moments of each neighbourhood, kept up to date as listings arrive."""
+    sink, ckpt = _dirs(spark, "listing_price_moments_by_neighbourhood_stream")
+    S.run(S.grouped_price_moments_stream(spark, table_glob(data_dir, "listings"), _schema(spark, data_dir, "listings"),
+                                         ["neighbourhood"], sink, ckpt))
+    return S.latest_rows(spark, sink, ["neighbourhood"])
+
+
 def vector_hash_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     planes = vectors.given_planes(spark, data_dir)
     sink, ckpt = _dirs(spark, "vector_hash_stream")

@@ -129,6 +129,23 @@ def price_moments_stream(spark: SparkSession, source_path: str, schema: StructTy
     return upsert_stream(summary, sink_dir, checkpoint_dir, available_now, output_mode="complete")
 
 
+def grouped_price_moments_stream(spark: SparkSession, source_path: str, schema: StructType, keys: Sequence[str], sink_dir: str,
+                                 checkpoint_dir: str, available_now: bool = True,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running n, mean and sample variance of parsed prices for each value of ``keys``.
+
+    The state is one mergeable buffer per group and never expires, so late rows
+    count. Each batch writes only the groups that it changed; ``latest_rows``
+    reads the current result.
+    """
+    stream = source(spark, source_path, schema, max_files_per_trigger)
+    priced = stream.select(*keys, lenient_double(F.col("price")).alias("value")).where(F.col("value").isNotNull())
+    summary = priced.groupBy(*keys).agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("variance")
+    )
+    return upsert_stream(summary, sink_dir, checkpoint_dir, available_now)
+
+
 def price_moments_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     return latest_rows(spark, sink_dir, [])
 

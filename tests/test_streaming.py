@@ -8,6 +8,7 @@ from quarry.plans import reviews as R
 from quarry.plans import vectors as VP
 from quarry.sources.tables import read_table
 from quarry.streaming import jobs as S
+from tests.oracle import assert_matches
 
 
 def split_files(spark, data_dir, name, tmp_path, parts=4):
@@ -66,6 +67,16 @@ def test_price_moments_stream_equals_batch(spark, odd, tmp_path):
     assert abs(got["variance"] - want["variance"]) < 1e-9 * abs(want["variance"])
 
 
+def test_grouped_price_moments_survive_a_restart(spark, odd, tmp_path):
+    files = split_files(spark, odd, "listings", tmp_path, parts=3)
+    landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    schema = read_table(spark, odd, "listings").schema
+    for some in (files[:1], files[1:]):
+        arrive(some, landing)
+        S.run(S.grouped_price_moments_stream(spark, landing, schema, ["neighbourhood"], sink, ckpt, max_files_per_trigger=1))
+    assert_matches(S.latest_rows(spark, sink, ["neighbourhood"]), odd, L.LISTING_PRICE_MOMENTS_BY_NEIGHBOURHOOD_SQL, ["neighbourhood"], rel=1e-9, abs_=1e-6)
+
+
 def test_vector_hash_stream_quarantines_and_hashes(spark, odd, tmp_path):
     files = split_files(spark, odd, "feature_vectors", tmp_path, parts=2)
     landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
