@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import lenient_double, price_reject_reason
 from quarry.models.linear_gd import GradientDescentRegression
 from quarry.operators import moments as M
-from quarry.session import materialize, work_dir
-from quarry.sources.tables import read_table
+from quarry.session import work_dir
+from quarry.sources.tables import read_table, write_checked
 from quarry.sources.text import read_positional_csv, write_one_line_result
 
 
@@ -82,10 +82,13 @@ def listing_price_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_price_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes every row whose price does not parse, with the reason: 'null', 'empty' or 'unparseable'."""
-    rows = read_table(spark, data_dir, "listings").select("id", "src_file", "price")
-    rejected = rows.select("*", price_reject_reason(F.col("price")).alias("reason")).where(F.col("reason").isNotNull())
-    return materialize(rejected, "price-quarantine", output_dir)
+    """Every row whose price does not parse, with the reason: 'null', 'empty' or 'unparseable'.
+
+    All rows are written in one pass, those with a price unchanged beside the rejected ones.
+    """
+    rows = read_table(spark, data_dir, "listings").withColumn("reason", price_reject_reason(F.col("price")))
+    checked = write_checked(rows, output_dir or work_dir(spark, "price-quarantine"))
+    return checked.where("rejected").select("id", "src_file", "price", "reason")
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import lenient_double
 from quarry.operators import moments as M
 from quarry.plans import listings as L
+from quarry.plans import vectors as V
 from tests.oracle import assert_matches
 
 
@@ -90,5 +91,16 @@ def test_price_changes_match_reference_sql(spark, sf001):
 
 def test_quarantine_replaces_earlier_output(spark, sf0001, tmp_path):
     for _ in range(2):
-        found = L.listing_price_quarantine(spark, sf0001, str(tmp_path / "rejected"))
-        assert found.count() == spark.read.parquet(str(tmp_path / "rejected")).count() > 0
+        found = L.listing_price_quarantine(spark, sf0001, str(tmp_path / "checked"))
+        assert found.count() == spark.read.parquet(str(tmp_path / "checked/rejected=true")).count() > 0
+    rows = spark.read.parquet(f"{sf0001}/listings.parquet")
+    parsed = spark.read.parquet(str(tmp_path / "checked/rejected=false")).select(*rows.columns)
+    assert parsed.exceptAll(rows).count() == 0 and parsed.count() + found.count() == rows.count()
+
+
+def test_valid_vectors_pass_on_unchanged(spark, odd, tmp_path):
+    found = V.vector_validation(spark, odd, str(tmp_path / "checked")).count()
+    rows = V.items(spark, odd)
+    valid = spark.read.parquet(str(tmp_path / "checked/rejected=false")).select(*rows.columns)
+    assert valid.count() == V.valid_items(spark, odd).count() == rows.count() - found
+    assert V.vector_validation(spark, odd, str(tmp_path / "checked")).count() == found > 0
