@@ -2,7 +2,9 @@
 
 Rows come in Arrow batches, and each task multiplies them as matrices. What it
 emits are partial sums, which Spark adds up, so only matrices as wide as a
-vector are shuffled and reach the driver, however many rows there are.
+vector are shuffled and reach the driver, however many rows there are. Partial
+sums are added in the order of their values, not as they arrive from the
+network, so the same rows give the same sums each time, to the last bit.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Columns of a matrix that one emitted row holds.
@@ -45,12 +47,18 @@ def _summed(rows: DataFrame, vector: str, group: str | None, label: str | None,
     schema = "group int, line int, block int, " + ", ".join(f"{c} double" for c in columns)
     products = rows.mapInArrow(partial(_multiply, label is not None, None if shift is None else np.array(shift, float)), schema)
     lines = defaultdict(lambda: defaultdict(dict))
-    for r in products.groupBy("group", "line", "block").agg(*[F.sum(c).alias(c) for c in columns]).collect():
+    for r in products.groupBy("group", "line", "block").agg(*[_ordered_sum(c).alias(c) for c in columns]).collect():
         lines[r.group][r.line][r.block] = [x for x in r[3:] if x is not None]
     joined = {g: {i: np.concatenate([b[k] for k in sorted(b)]) for i, b in sorted(own.items())} for g, own in sorted(lines.items())}
     return joined if label else {g: np.stack([*own.values()]) for g, own in joined.items()}
 
 
+def _ordered_sum(column: str) -> Column:
+    """The sum of the values in ascending order; each task adds one value at most. NULL without values."""
+    values = F.array_sort(F.collect_list(column))
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda total, x: total + x))
+
+
 def _multiply(by_label: bool, shift: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds up products for each group, by label or with the vectors themselves, and emits them line by line."""
     sums: dict[tuple[int, int], np.ndarray] = {}

@@ -48,6 +48,18 @@ def test_save_and_load_round_trip(spark, tmp_path):
     assert est2.fit(df).weights == model.weights
 
 
+def test_fit_does_not_depend_on_the_order_of_partial_sums(spark):
+    parts = [planted(spark, n=300, seed=seed) for seed in range(6)]
+    fits = []
+    for order in (parts, parts[::-1], parts[3:] + parts[:3]):
+        rows = order[0]
+        for part in order[1:]:
+            rows = rows.union(part)
+        fitted = GradientDescentRegression(maxIter=100, stepSize=1.0, numFeatures=3).fit(rows)
+        fits.append((fitted.weights, fitted.bias))
+    assert fits[0] == fits[1] == fits[2]
+
+
 def test_rejects_non_array_features(spark):
     df = spark.createDataFrame([(1.0, 2.0)], "features double, label double")
     with pytest.raises(TypeError):
