@@ -19,6 +19,8 @@ from quarry.operators.ordering import top_k
 from quarry.session import materialize
 
 TokenFn = Callable[[Column], Column]
+#: Weights that one task gathers into rows of a matrix.
+TASK_WEIGHTS = 2_000_000
 
 
 def tokenize(
@@ -46,36 +48,24 @@ def term_frequency(
 ) -> DataFrame:
     """One row per (document, term): ``count``, ``num_terms_in_doc`` and ``tf = count / num_terms_in_doc``.
 
-    All tokens of a document sit in one input row, so the map-side partial
-    aggregation already collapses a document's repeats before the shuffle.
+    All tokens of a document sit in one input row, so they are counted there, as
+    runs of equal terms in the sorted list: nothing is shuffled, and a task holds
+    one document at a time.
     """
-    arr = docs.select("doc_id", *carry, tokens(F.col(text_col)).alias("_tokens"))
+    size, at = F.size("_terms"), F.sequence(F.lit(1), F.size("_terms"))
+    sorted_terms = docs.select("doc_id", *carry, F.sort_array(tokens(F.col(text_col))).alias("_terms"))
+    ends = F.filter(at, lambda i: (i == size) | (F.get("_terms", i - 1) != F.get("_terms", i)))
+    runs = sorted_terms.select("doc_id", *carry, "_terms", F.when(size > 0, ends).alias("_ends"))
+    counted = F.transform("_ends", lambda end, k: F.struct(
+        F.get("_terms", end - 1).alias("term"), (end - F.coalesce(F.get("_ends", k - 1), F.lit(0))).cast("long").alias("count")))
     # The outer form keeps Spark from adding a non-empty filter that would run the tokeniser a second time.
-    exploded = arr.select(
-        "doc_id", *carry, F.size("_tokens").alias("num_terms_in_doc"), F.explode_outer("_tokens").alias("term")
-    ).where(F.col("term").isNotNull())
-    return (
-        exploded.groupBy("doc_id", *carry, "term", "num_terms_in_doc")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(
-            "doc_id",
-            *carry,
-            "term",
-            "count",
-            "num_terms_in_doc",
-            (F.col("count") / F.col("num_terms_in_doc")).alias("tf"),
-        )
-    )
+    exploded = runs.select("doc_id", *carry, size.alias("num_terms_in_doc"), F.inline_outer(counted)).where(F.col("term").isNotNull())
+    return exploded.select("doc_id", *carry, "term", "count", "num_terms_in_doc", (F.col("count") / F.col("num_terms_in_doc")).alias("tf"))
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
-    """``(term, num_docs_with_term)``: term-frequency rows are one per (document, term), so a plain count is exact.
-
-    Counting the non-NULL ``count`` column (never NULL) keeps the term-frequency
-    aggregation identical to the one the weights use, so Spark computes it once
-    and reuses its shuffle output for both.
-    """
-    return tf.groupBy("term").agg(F.count("count").alias("num_docs_with_term"))
+    """``(term, num_docs_with_term)``: term-frequency rows are one per (document, term), so a plain count is exact."""
+    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("num_docs_with_term"))
 
 
 def corpus_size(docs: DataFrame) -> Column:
@@ -129,8 +119,8 @@ def tfidf(
 
     With ``passes > 1`` (callers that run several actions) the term
     frequencies and the vocabulary are written once and read back, so the
-    text is tokenised once; with one pass the plan stays lazy and Spark reuses
-    the term-frequency shuffle within the query.
+    text is tokenised once; with one pass the plan stays lazy, and the text is
+    read once for the vocabulary and once for the weights.
     """
     tf = term_frequency(docs, text_col, tokens, carry)
     if passes > 1:
@@ -155,10 +145,12 @@ def document_term_matrix(long: DataFrame, vocab: DataFrame, column_prefix: str =
     Columns are named by vocabulary rank (``t001`` ... ) because terms may be
     empty or hold white space; ``vocab`` maps ranks to terms. Sorted by doc_id.
     """
-    ranks = [r["rank"] for r in vocab.select("rank").collect()]
-    ranks.sort()
+    terms = vocab.select("rank", "num_docs_with_term").collect()
+    ranks = sorted(r["rank"] for r in terms)
     width = max(3, len(str(len(ranks))))
-    ranked = long.join(F.broadcast(vocab.select("term", "rank")), "term")
+    # The weights of a task stay few however many documents there are.
+    parts = sum(r["num_docs_with_term"] for r in terms) // TASK_WEIGHTS + int(long.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = long.join(F.broadcast(vocab.select("term", "rank")), "term").repartition(parts, "doc_id")
     wide = ranked.groupBy("doc_id").pivot("rank", ranks).agg(F.first("tf_idf"))
     names = {str(r): f"{column_prefix}{r:0{width}d}" for r in ranks}
     wide = wide.select("doc_id", *[F.coalesce(F.col(f"`{k}`"), F.lit(0.0)).alias(v) for k, v in names.items()])

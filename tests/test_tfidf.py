@@ -113,3 +113,20 @@ def test_rating_least_squares_against_numpy(spark, sf001):
     got = {r["term"]: r["weight"] for r in R.review_rating_least_squares(spark, sf001).collect()}
     for i, v in enumerate(w):
         assert abs(got[term_of[i]] - v) < 1e-8 * max(1.0, abs(v))
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(1, "b a  b B!"), (2, ""), (3, None), (4, "a")], "doc_id long, text string")
+    tf = T.term_frequency(docs)
+    assert "Exchange" not in tf._jdf.queryExecution().executedPlan().toString()
+    got = {(r.doc_id, r.term): (r["count"], r.num_terms_in_doc, r.tf) for r in tf.collect()}
+    assert got == {(1, "a"): (1, 5, 0.2), (1, "b"): (3, 5, 0.6), (1, ""): (1, 5, 0.2), (2, ""): (1, 1, 1.0), (4, "a"): (1, 1, 1.0)}
+
+
+def test_matrix_of_more_weights_has_more_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "a b" if i % 2 else "b c") for i in range(40)], "doc_id long, text string")
+    result = T.tfidf(docs, vocab_size=3)
+    monkeypatch.setattr(T, "TASK_WEIGHTS", 4)
+    matrix = T.document_term_matrix(result.long, result.vocab)
+    assert "hashpartitioning(doc_id#" in (plan := matrix._jdf.queryExecution().executedPlan().toString()) and ", 28), REPARTITION_BY_NUM" in plan
+    assert [r.doc_id for r in matrix.collect()] == [*range(40)]
