@@ -118,6 +118,11 @@ def test_no_cartesian_product_in_joins(spark, sf0001):
         assert "BatchEvalPython" not in plan
 
 
+def test_queries_are_not_broadcast_with_their_cells(spark, sf0001):
+    plan = VP.lsh_query_join(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 CASES = [
     ("vector_validation", VP.VECTOR_VALIDATION_SQL, ["vec_id"]),
     ("vector_hashes", VP.VECTOR_HASHES_SQL, ["vec_id"]),
