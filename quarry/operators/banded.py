@@ -72,7 +72,6 @@ def banded_self_join(df: DataFrame, id_col: str, features: str, threshold: float
     units = materialize(unit_vectors(df, id_col, features).where(F.col("unit").isNotNull()).select(id_col, "unit"))
     a_id, b_id = f"{id_col}_a", f"{id_col}_b"
     reps, members = collapse_copies(units, id_col)
-    reps = materialize(reps)
     n = reps.count()
     if n == 0:
         return units.select(F.col(id_col).alias(a_id), F.col(id_col).alias(b_id), F.lit(0.0).alias("distance")).limit(0)
@@ -94,7 +93,6 @@ def banded_groups(df: DataFrame, id_col: str, features: str, threshold: float, r
     """
     units = materialize(unit_vectors(df, id_col, features).where(F.col("unit").isNotNull()).select(id_col, "unit"))
     reps, members = collapse_copies(units, id_col)
-    reps = materialize(reps.select("rep", "unit"))
     n = reps.count()
     if n == 0:
         return units.select(id_col, F.col(id_col).alias("group_id"))
