@@ -33,7 +33,7 @@ from quarry.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters of text worked on at a time, and the bytes of a word read at once beyond the lookahead.
-SEGMENT, BLOCK = 1 << 22, 256
+SEGMENT, BLOCK = 1 << 20, 256
 #: No merge fits; and the part of a merge's number that is the id.
 NONE, ID = 1 << 62, (1 << 32) - 1
 

@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +213,11 @@ def test_toxic_words_are_learned_from_some_texts(spark):
     found = {x.doc_id: x.score for x in toxicity.score(docs, model).collect()}
     assert np.mean([(found[i] >= 0.7) == (i % 8 == 0) for i in range(1500)]) > 0.99
     assert found[1500] == found[1501] < 0.7
+
+
+def test_texts_are_encoded_a_few_million_letters_at_a_time(monkeypatch):
+    held = []
+    monkeypatch.setattr(tokenizing, "_feed", lambda codec, running, group: held.append(sum(len(segment) for _, segment in group)))
+    texts = ["word " * 150_000] * 6 + ["word " * 500_000]
+    tokenizing.digests(SimpleNamespace(spelled=None), texts)
+    assert sum(held) == sum(map(len, texts)) and max(held) < 2_200_000
