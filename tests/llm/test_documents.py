@@ -5,10 +5,9 @@ import hashlib
 import os
 import random
 import re
-
-import numpy as np
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
