@@ -178,6 +178,24 @@ def test_passages_are_found_when_others_quote_parts_of_them(spark):
     assert {(r.doc_id, r.other_id) for r in found} == want
 
 
+def test_documents_that_share_a_passage_have_a_class_in_common(spark):
+    """Two documents share 60 words; other passages, each with the first or the last document, cover all of these."""
+    r = random.Random(8)
+    vocabulary, docs = [f"w{i}" for i in range(50000)], {}
+    for group in range(10):
+        shared, *own = (r.choices(vocabulary, k=60) for _ in range(5))
+        first, second = shared[:30], shared[30:]
+        parts = {1: own[0] + first, 2: second + own[1], 4: own[0] + shared + own[1], 5: own[2] + shared + own[3], 8: own[2] + first, 9: second + own[3]}
+        docs |= {100 * i + group: part for i, part in parts.items()}
+    found = passages.shared_passages(spark.createDataFrame([(i, " ".join(d)) for i, d in docs.items()], "doc_id long, text string")).collect()
+    assert {(400 + g, 500 + g) for g in range(10)} <= {(r.doc_id, r.other_id) for r in found}
+    classes = collections.defaultdict(set)
+    for row in found:
+        classes[row.doc_id].add(row.passage)
+        classes[row.other_id].add(row.passage)
+    assert all(classes[400 + g] & classes[500 + g] for g in range(10))
+
+
 def test_most_passages_are_found_up_to_the_least_similarity(spark):
     r = random.Random(7)
     vocabulary, docs = [f"w{i}" for i in range(5000)], []
